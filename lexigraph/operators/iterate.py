@@ -138,12 +138,12 @@ def running_total(df: DataFrame, order_cols: list[str], value: str, name: str, p
         "_part",
         F.coalesce(
             F.sum("_s").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        ).alias("_base"),
     )
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_offset") + F.col("_run"))
-        .drop("_part", "_local", "_run", "_offset")
+        .withColumn(name, F.col("_base") + F.col("_run"))
+        .drop("_part", "_local", "_run", "_base")
     )
 
 

@@ -1,0 +1,93 @@
+"""Textbook single-machine graph algorithms used as test oracles."""
+
+from __future__ import annotations
+
+import collections
+
+
+def adjacency(edges):
+    adj = collections.defaultdict(list)
+    for s, d in edges:
+        adj[s].append(d)
+    return adj
+
+
+def reach(adj, root):
+    seen, todo = {root}, [root]
+    while todo:
+        v = todo.pop()
+        for w in adj.get(v, []):
+            if w not in seen:
+                seen.add(w)
+                todo.append(w)
+    return seen
+
+
+def scc(vertices, edges):
+    adj = adjacency(edges)
+    radj = adjacency([(d, s) for s, d in edges])
+    comp = {}
+    for v in vertices:
+        if v not in comp:
+            members = reach(adj, v) & reach(radj, v)
+            for m in members:
+                comp[m] = min(members)
+    return comp
+
+
+def weak(vertices, edges):
+    u = adjacency(list(edges) + [(d, s) for s, d in edges])
+    comp = {}
+    for v in vertices:
+        if v not in comp:
+            members = reach(u, v)
+            for m in members:
+                comp[m] = min(members)
+    return comp
+
+
+def dfs(adj, root, visited):
+    order, finished = [], []
+
+    def visit(v, depth):
+        visited.add(v)
+        order.append((v, depth))
+        for w in adj.get(v, []):
+            if w not in visited:
+                visit(w, depth + 1)
+        finished.append(v)
+
+    visit(root, 0)
+    return order, finished
+
+
+def bfs(adj, root, max_depth=10):
+    depth = {root: 0}
+    level = [root]
+    d = 0
+    while level and d < max_depth:
+        d += 1
+        nxt = []
+        for v in level:
+            for w in adj.get(v, []):
+                if w not in depth:
+                    depth[w] = d
+                    nxt.append(w)
+        level = nxt
+    return depth
+
+
+def label_propagation(vertices, edges, cap=20):
+    label = {v: v for v in vertices}
+    for forward in (True, False):
+        for _ in range(cap):
+            new = dict(label)
+            for s, d in edges:
+                a, b = (s, d) if forward else (d, s)
+                if label[a] < new[b]:
+                    new[b] = label[a]
+            changed = new != label
+            label = new
+            if not changed:
+                break
+    return label

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -46,10 +46,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(df: DataFrame, name: str = "state") -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back, cutting its lineage."""
+    return materialize_with(df, name)[0]
+
+
+def materialize_with(df: DataFrame, name: str = "state", **metrics: Column) -> tuple[DataFrame, dict]:
+    """``materialize`` that also returns aggregate ``metrics`` observed while writing.
+
+    Loops use this to learn, for example, how many labels changed in a round
+    without running a second job over the round's output.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    observation = None
+    if metrics:
+        observation = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+        df = df.observe(observation, *[expr.alias(key) for key, expr in metrics.items()])
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    return back, (observation.get if observation is not None else {})
 
 
 def remove_path(spark: SparkSession, path: str) -> None:

@@ -138,3 +138,34 @@ def test_random_graphs_match_textbook(spark, pairs):
     assert forest == {w: (root, d, i + 1) for i, (root, w, d) in enumerate(pre)}
     finish = {r["id"]: r["finish_time"] for r in graph.dfs_finish_times(spark, folder).collect()}
     assert finish == {w: i + 1 for i, w in enumerate(fin)}
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(graphs)
+def test_distributed_paths_match_textbook(spark, pairs):
+    """With a group limit of zero every component goes through the Spark loops."""
+    from lexigraph.operators import components as comps
+
+    names = [f"v{i}" for i in range(8)]
+    edges = [(names[a], names[b]) for a, b in pairs]
+    vdf = spark.createDataFrame([(v,) for v in names], "id string")
+    edf = spark.createDataFrame(edges, "src string, dst string")
+    got = {r["id"]: r["component"] for r in comps.strong_components(vdf, edf, group_limit=0).collect()}
+    assert got == ref.scc(names, edges)
+    got = {r["id"]: r["component"] for r in comps.label_propagation(vdf, edf, group_limit=0).collect()}
+    assert got == ref.label_propagation(names, edges)
+
+
+def test_capped_label_propagation_on_a_long_path(spark):
+    """A 30-vertex path needs more than 20 rounds, so the cap must leave the far end unlabelled."""
+    from lexigraph.operators import components as comps
+
+    names = [f"p{i:02d}" for i in range(30)]
+    edges = list(zip(names, names[1:]))
+    vdf = spark.createDataFrame([(v,) for v in names], "id string")
+    edf = spark.createDataFrame(edges, "src string, dst string")
+    expected = ref.label_propagation(names, edges)
+    for limit in (None, 0, 1000):
+        got = {r["id"]: r["component"] for r in comps.label_propagation(vdf, edf, group_limit=limit).collect()}
+        assert got == expected
+    assert expected["p29"] == "p09"

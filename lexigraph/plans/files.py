@@ -23,7 +23,7 @@ FILE_INVENTORY_SQL = r"""
 SELECT path, length, modified_at
 FROM fs_entries
 WHERE NOT is_dir AND length > 0
-  AND NOT list_bool_or(list_transform(string_split(path, '/'), p -> starts_with(p, '_') OR starts_with(p, '.')))
+  AND NOT list_bool_or(list_transform(string_split(path, '/'), lambda p: starts_with(p, '_') OR starts_with(p, '.')))
 """
 
 

@@ -26,7 +26,7 @@ UNICODE_SPACE_SPLIT = (
 )
 
 # Characters up to and including U+0020, the set Java's String.trim() strips.
-CONTROL_OR_SPACE_EDGES = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 # Whitespace runs collapsed inside display names: space, tab, CR, LF.
 NAME_SPACE = "[ \\t\\r\\n]+"
@@ -79,7 +79,7 @@ def tokenizer(name: str):
 
 def strip_control(c: Column) -> Column:
     """Strip characters up to U+0020 from both ends (Java ``String.trim``)."""
-    return F.regexp_replace(c, CONTROL_OR_SPACE_EDGES, "")
+    return F.trim(c, F.lit(CONTROL_AND_SPACE))
 
 
 def clean_name(c: Column) -> Column:

@@ -82,11 +82,16 @@ def _range_sorted(df: DataFrame, order_cols: list[str], partitions: int | None)
     ``monotonically_increasing_id`` puts the split index in its upper bits and
     the row's position within the split in the lower 33 bits, so after the
     sort it yields ``_part`` and a 1-based ``_local`` without another shuffle.
+
+    The range boundaries come from a sample whose seed depends on the
+    execution, so two separate executions could split the rows differently.
+    The tagged rows are therefore written once and every later use reads the
+    same assignment.
     """
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, 1)
     mid = F.monotonically_increasing_id()
-    return (
+    tagged = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", mid)
@@ -94,6 +99,7 @@ def _range_sorted(df: DataFrame, order_cols: list[str], partitions: int | None)
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1)
         .drop("_mid")
     )
+    return materialize(tagged, "ranged")
 
 
 def number_rows(df: DataFrame, order_cols: list[str], name: str, partitions: int | None = None) -> DataFrame:

@@ -137,3 +137,21 @@ def test_batch_jobs_write_outputs(spark, tmp_dir):
         assert "already exists" in str(err).lower() or "exist" in str(err).lower()
     else:
         raise AssertionError("writing over existing output must fail")
+
+
+def test_numbering_keeps_every_row_of_the_odd_tables(spark):
+    import os
+
+    import duckdb
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = duckdb.connect().execute(f"SELECT path, line_no FROM '{odd}/corpus_lines.parquet'").fetchall()
+    by_path = {}
+    for path, no in rows:
+        by_path.setdefault(path, []).append(no)
+    expected = {}
+    for path, nos in by_path.items():
+        for no in nos:
+            expected[(path, no)] = 1 + sum(1 for other in nos if other < no)
+    got = {(r["path"], r["line_no"]): r["position"] for r in text.numbered_lines(spark, odd).collect()}
+    assert got == expected

@@ -342,3 +342,21 @@ def pagerank_resume_job(spark: SparkSession, folder: str, out: str | None = None
     """
     root = (out or scratch_path(spark, "pagerank-resume")).rstrip("/")
     return pagerank_resume(spark, rank_state(spark, folder), root, iterations)
+
+
+def link_degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many nodes have each out-degree and in-degree (distinct links): ``(direction, degree, nodes)``.
+
+    The shape of the degree distribution tells how skewed the rank shuffle
+    will be and how much mass dead ends (out-degree 0) lose each step.
+    """
+    adj = pr.adjacency(pr.distinct_links(edges(spark, folder)))
+    both = adj.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("out").alias("direction"), F.col("out_degree").alias("degree")),
+                F.struct(F.lit("in").alias("direction"), F.col("in_degree").alias("degree")),
+            )
+        ).alias("d")
+    ).select("d.*")
+    return both.groupBy("direction", "degree").agg(F.count(F.lit(1)).alias("nodes"))

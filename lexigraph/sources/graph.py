@@ -13,8 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.functions.parse import csv_fields, unquote
+from lexigraph.functions.parse import csv_fields, edge_tokens, unquote
 from lexigraph.functions.text import clean_name, is_blank, strip_control
+from lexigraph.operators.iterate import number_rows
+from lexigraph.sources.links import parse_edges, read_lines
 
 
 @dataclass
@@ -85,19 +87,22 @@ def build_graph(raw_vertices: DataFrame, raw_edges: DataFrame, validate: bool =
     return Graph(vertices, edges, dropped)
 
 
-def comma_vertices(lines: DataFrame) -> DataFrame:
+def comma_vertices(lines: DataFrame, by_name: bool = True) -> DataFrame:
     """Parse ``id,name`` lines of comma-separated vertex files into ``(path, line_no, id, name)``.
 
     Lines are trimmed of characters up to U+0020; blank lines and the
     ``id,name`` header are skipped.  The name is everything after the first
     comma, trimmed, with one pair of enclosing double quotes removed.  Lines
-    without a comma, or with an empty id or name, are dropped.
+    without a comma, or with an empty id or name, are dropped.  With
+    ``by_name`` only lines of files named ``vertices.csv`` are read.
     """
     v = strip_control(F.col("value"))
     pos = F.instr(v, ",")
     ident = strip_control(F.substring_index(v, ",", 1))
     name = unquote(strip_control(v.substr(pos + 1, F.length(v))))
-    kept = lines.where(F.col("path").endswith("/vertices.csv")).select(
+    if by_name:
+        lines = lines.where(F.col("path").endswith("/vertices.csv"))
+    kept = lines.select(
         "path", "line_no", v.alias("_v"), pos.alias("_pos"), ident.alias("id"), name.alias("name")
     )
     return kept.where(
@@ -105,18 +110,20 @@ def comma_vertices(lines: DataFrame) -> DataFrame:
     ).select("path", "line_no", "id", "name")
 
 
-def comma_edges(lines: DataFrame) -> DataFrame:
+def comma_edges(lines: DataFrame, by_name: bool = True) -> DataFrame:
     """Parse ``src,dst[,relationship]`` lines of comma-separated edge files.
 
     Lines are trimmed; blank lines, ``#`` comments and the ``src,dst,relationship``
     or ``src,dst`` header are skipped.  Fields are split at commas and trimmed;
     lines with fewer than two fields or an empty end are dropped.  An empty
-    relationship becomes null; further fields are ignored.
+    relationship becomes null; further fields are ignored.  With ``by_name``
+    only lines of files named ``edges.csv`` are read.
     """
     v = strip_control(F.col("value"))
     f = csv_fields(F.col("value"))
-    rel = F.get(f, 2)
-    kept = lines.where(F.col("path").endswith("/edges.csv")).select(
+    if by_name:
+        lines = lines.where(F.col("path").endswith("/edges.csv"))
+    kept = lines.select(
         "path", "line_no", v.alias("_v"), f.alias("_f")
     )
     return kept.where(
@@ -133,3 +140,54 @@ def comma_edges(lines: DataFrame) -> DataFrame:
         F.col("_f")[1].alias("dst"),
         F.when(F.get(F.col("_f"), 2) != "", F.get(F.col("_f"), 2)).alias("relationship"),
     )
+
+
+def parse_vertex_lines(lines: DataFrame) -> DataFrame:
+    """Whitespace vertex-list lines as ``(path, line_no, id, name)``.
+
+    Lines are trimmed of characters up to U+0020; blank lines, ``#`` comments
+    and id-only lines are skipped.  The first token is the id and the rest,
+    joined by single spaces, the name.
+    """
+    toks = edge_tokens(F.col("value"))
+    return (
+        lines.select("path", "line_no", toks.alias("_t"))
+        .where(F.col("_t").isNotNull())
+        .select(
+            "path",
+            "line_no",
+            F.col("_t")[0].alias("id"),
+            F.array_join(F.slice(F.col("_t"), 2, F.size(F.col("_t")) - 1), " ").alias("name"),
+        )
+    )
+
+
+def parse_graph_edge_lines(lines: DataFrame) -> DataFrame:
+    """Whitespace edge-list lines as ``(path, line_no, src, dst, relationship)``.
+
+    The relationship is ``edge_<src>_<dst>``; further tokens are ignored.
+    """
+    return parse_edges(lines).select(
+        "path", "line_no", "src", "dst", F.concat(F.lit("edge_"), F.col("src"), F.lit("_"), F.col("dst")).alias("relationship")
+    )
+
+
+def load_graph_files(spark, vertices_path: str, edges_path: str, sep: str = "whitespace") -> Graph:
+    """Load a graph from vertex and edge text files (``sep`` is ``'whitespace'`` or ``'comma'``).
+
+    File order becomes ``ord``: lines are numbered across the files of each
+    input in path and line order.  Missing or empty inputs fail the load,
+    repeated vertex ids keep their first declaration, and edges with an
+    undeclared end are set aside in ``dropped``.
+    """
+    v_lines, e_lines = read_lines(spark, vertices_path), read_lines(spark, edges_path)
+    if sep == "comma":
+        v_rows = comma_vertices(v_lines, by_name=False)
+        e_rows = comma_edges(e_lines, by_name=False)
+    elif sep == "whitespace":
+        v_rows, e_rows = parse_vertex_lines(v_lines), parse_graph_edge_lines(e_lines)
+    else:
+        raise ValueError("sep must be 'whitespace' or 'comma'")
+    raw_v = number_rows(v_rows, ["path", "line_no"], "ord").select("id", "ord", "name")
+    raw_e = number_rows(e_rows, ["path", "line_no"], "ord").select("ord", "src", "dst", "relationship")
+    return build_graph(raw_v, raw_e, validate=True)

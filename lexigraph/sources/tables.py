@@ -13,3 +13,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the data folder; a missing table is an error."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def preview(df: DataFrame, n: int = 20) -> None:
+    """Print the first ``n`` rows without truncating long values."""
+    df.show(n, truncate=False)

@@ -169,3 +169,28 @@ def test_capped_label_propagation_on_a_long_path(spark):
         got = {r["id"]: r["component"] for r in comps.label_propagation(vdf, edf, group_limit=limit).collect()}
         assert got == expected
     assert expected["p29"] == "p09"
+
+
+def test_load_graph_from_text_files(spark, tmp_dir):
+    from lexigraph.sources.graph import load_graph_files
+
+    # Made-up vertex and edge files in both supported layouts.
+    with open(tmp_dir + "/vertices.txt", "w") as f:
+        f.write("# vertices\nA Alice  Smith \nB\nB Bob\nC Carol\nA Again\n")
+    with open(tmp_dir + "/edges.txt", "w") as f:
+        f.write("# edges\nA B\nB\tC extra\nC Z\n\n")
+    g = load_graph_files(spark, tmp_dir + "/vertices.txt", tmp_dir + "/edges.txt")
+    assert {r["id"]: r["name"] for r in g.vertices.collect()} == {"A": "Alice Smith", "B": "Bob", "C": "Carol"}
+    assert [(r["src"], r["dst"], r["relationship"]) for r in g.edges.orderBy("ord").collect()] == [
+        ("A", "B", "edge_A_B"), ("B", "C", "edge_B_C")
+    ]
+    assert [r["missing"] for r in g.dropped.collect()] == ["dst"]
+    with open(tmp_dir + "/vertices.csv", "w") as f:
+        f.write('id,name\nA,"Smith, Alice"\nB,Bob\nC,\n')
+    with open(tmp_dir + "/edges.csv", "w") as f:
+        f.write("src,dst,relationship\nA,B,knows\nB , A\n")
+    g = load_graph_files(spark, tmp_dir + "/vertices.csv", tmp_dir + "/edges.csv", sep="comma")
+    assert {r["id"]: r["name"] for r in g.vertices.collect()} == {"A": "Smith, Alice", "B": "Bob"}
+    assert [(r["src"], r["dst"], r["relationship"]) for r in g.edges.orderBy("ord").collect()] == [
+        ("A", "B", "knows"), ("B", "A", None)
+    ]

@@ -160,3 +160,9 @@ def test_jobs_write_snapshots(spark, tmp_dir):
     assert nine.count() == 10
     with pytest.raises(Exception):
         write_rank_state(spark.createDataFrame([("a,b", 1.0, [])], "id string, rank double, links array<string>"), tmp_dir + "/bad")
+
+
+def test_degree_distribution(spark, tmp_dir):
+    folder = folder_with_links(spark, tmp_dir, ["a b", "a c", "a c", "b c", "c c"])
+    got = {(r["direction"], r["degree"]): r["nodes"] for r in links.link_degree_distribution(spark, folder).collect()}
+    assert got == {("out", 2): 1, ("out", 1): 2, ("in", 0): 1, ("in", 1): 1, ("in", 3): 1}

@@ -155,3 +155,10 @@ def test_numbering_keeps_every_row_of_the_odd_tables(spark):
             expected[(path, no)] = 1 + sum(1 for other in nos if other < no)
     got = {(r["path"], r["line_no"]): r["position"] for r in text.numbered_lines(spark, odd).collect()}
     assert got == expected
+
+
+def test_file_word_totals(spark, tmp_dir):
+    rows = [("a", 1, "x y x"), ("a", 2, None), ("b", 1, "Y-y!"), ("b", 2, "")]
+    write_table(spark, tmp_dir, "corpus_lines", rows, LINES_SCHEMA)
+    got = {r["path"]: (r["lines"], r["tokens"], r["words"]) for r in text.file_word_totals(spark, tmp_dir).collect()}
+    assert got == {"a": (2, 3, 2), "b": (2, 1, 1)}

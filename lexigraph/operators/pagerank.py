@@ -14,9 +14,10 @@ Layout: the edge table ``(src, dst, w)`` is hash-partitioned by ``src`` and
 cached once, the node table by ``id``.  Each iteration then shuffles only the
 rank vector (one row per node) and the contributions, which are summed per
 target before the shuffle, so a page linked from everywhere costs one row per
-map task.  Every iteration's state is written to Parquet (the caller's
-snapshot folder or the shared checkpoint folder) and read back, so the plan
-never grows and a lost executor recomputes at most one iteration.
+map task.  The state is written to Parquet (the caller's snapshot folder or
+the shared checkpoint folder) and read back every iteration, or every
+``cut_every`` iterations, so the plan stays short and a lost executor
+recomputes at most that many iterations.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexigraph.operators.iterate import materialize
@@ -93,8 +94,6 @@ def weighted_edges(pairs: DataFrame, weight: str | None = None) -> DataFrame:
     Without ``weight`` every distinct target gets ``1 / outdeg``; otherwise the
     share is proportional to the ``weight`` column.
     """
-    from pyspark.sql import Window
-
     per_src = Window.partitionBy("src")
     if weight is None:
         w = F.lit(1.0) / F.count(F.lit(1)).over(per_src)
@@ -117,6 +116,7 @@ def run(
     relative: bool = False,
     max_iterations: int = 1000,
     on_state: Callable[[int, DataFrame], DataFrame] | None = None,
+    cut_every: int = 1,
 ) -> RankRun:
     """Iterate the rank update.
 
@@ -128,7 +128,9 @@ def run(
     ``relative``), failing at ``max_iterations``; otherwise it runs exactly
     ``iterations`` steps.  ``on_state(i, state)`` receives each step's state
     (``i`` from 1) and must return it re-read from storage; by default it is
-    written to the shared checkpoint folder.
+    written to the shared checkpoint folder every ``cut_every`` steps (and
+    after the last), so a lost executor recomputes at most that many steps.
+    Convergence runs, dangling-mass runs and snapshot callbacks cut every step.
     """
     spark = nodes.sparkSession
     parts = _partitions(spark)
@@ -164,7 +166,9 @@ def run(
             new = node_tab.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
                 "id", (F.col("_jump") + F.lit(damping) * F.coalesce(F.col("_mass"), F.lit(0.0)) + extra).alias("rank")
             )
-            new = save(step, new)
+            every_step = on_state is not None or tolerance is not None or spread_dangling
+            if every_step or step % cut_every == 0 or step == limit:
+                new = save(step, new)
             if tolerance is not None:
                 diff = F.abs(F.col("n.rank") - F.col("o.rank"))
                 if relative:

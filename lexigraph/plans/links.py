@@ -100,7 +100,7 @@ def ranks(
 ) -> DataFrame:
     """PageRank of every node after ``iterations`` steps (unnormalised update)."""
     pairs, nodes = _link_graph(spark, folder)
-    run = pr.run(nodes, pr.weighted_edges(pairs), n=n, damping=damping, iterations=iterations)
+    run = pr.run(nodes, pr.weighted_edges(pairs), n=n, damping=damping, iterations=iterations, cut_every=5)
     return run.ranks
 
 

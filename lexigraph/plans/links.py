@@ -185,7 +185,7 @@ def pagerank_converged(spark: SparkSession, folder: str, tolerance: float = 1e-4
 def pagerank_fixed_point(spark: SparkSession, folder: str, relative_error: float = 1e-3, max_iterations: int = 2000) -> DataFrame:
     """The fixed point of the rank update, to within ``relative_error`` of every rank.
 
-    The update contracts by the damping factor, so once the largest relative
+    Each update shrinks the error by the damping factor, so once the largest relative
     step change is ``c`` the remaining error is about ``c * d / (1 - d)``.  The
     loop stops when that bound is ten times smaller than ``relative_error``.
     """

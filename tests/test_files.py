@@ -17,6 +17,7 @@ def _entry(path, is_dir, length=0):
     return (path, is_dir, length, T, None if is_dir else 3, None if is_dir else 128, "hdfs", "drwxr-xr-x" if is_dir else "-rw-r--r--")
 
 
+# A made-up file-system listing with markers, checksums and odd names.
 LISTING = [
     _entry("/", True),
     _entry("/warehouse", True),

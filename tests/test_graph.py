@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lexigraph.plans import graph
-from tests import graph_reference as ref
+from tests import textbook as ref
 from tests.helpers import EDGE_SCHEMA, VERTEX_SCHEMA, graph_folder, write_table
 
 CYCLIC = "A>B,D; B>C,A; C>A,F; D>E; E>D,G,F; F>F; G>H"

@@ -162,3 +162,23 @@ def test_file_word_totals(spark, tmp_dir):
     write_table(spark, tmp_dir, "corpus_lines", rows, LINES_SCHEMA)
     got = {r["path"]: (r["lines"], r["tokens"], r["words"]) for r in text.file_word_totals(spark, tmp_dir).collect()}
     assert got == {"a": (2, 3, 2), "b": (2, 1, 1)}
+
+
+def test_read_lines_keeps_file_order_across_splits(spark, tmp_dir):
+    from lexigraph.sources.links import read_lines
+
+    with open(tmp_dir + "/big.txt", "w") as f:
+        for i in range(5000):
+            f.write(f"line {i + 1} " + "x" * (i % 37) + "\n")
+    with open(tmp_dir + "/small.txt", "w") as f:
+        f.write("first\nsecond\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_lines(spark, tmp_dir + "/*.txt").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = sorted((r["line_no"], r["value"]) for r in lines if r["path"].endswith("big.txt"))
+    assert [int(v.split()[1]) for _, v in big] == list(range(1, 5001))
+    assert [n for n, _ in big] == list(range(1, 5001))
+    assert sorted((r["line_no"], r["value"]) for r in lines if r["path"].endswith("small.txt")) == [(1, "first"), (2, "second")]

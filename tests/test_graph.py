@@ -194,3 +194,26 @@ def test_load_graph_from_text_files(spark, tmp_dir):
     assert [(r["src"], r["dst"], r["relationship"]) for r in g.edges.orderBy("ord").collect()] == [
         ("A", "B", "knows"), ("B", "A", None)
     ]
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(graphs)
+def test_forest_split_into_trees_matches_textbook(spark, pairs):
+    """With a component limit of zero the forest is built tree by tree."""
+    from lexigraph.operators import traversal
+
+    names = [f"v{i}" for i in range(8)]
+    edges = [(names[a], names[b]) for a, b in pairs]
+    vdf = spark.createDataFrame([(v, i + 1) for i, v in enumerate(names)], "id string, ord long")
+    edf = spark.createDataFrame([(i + 1, s, d) for i, (s, d) in enumerate(edges)], "ord long, src string, dst string")
+    got = {r["id"]: (r["root"], r["depth"], r["preorder"], r["finish_time"])
+           for r in traversal.dfs_forest(vdf, edf, group_limit=0, tree_limit=1000).collect()}
+    adj = ref.adjacency(edges)
+    visited, pre, fin = set(), [], []
+    for v in names:
+        if v not in visited:
+            order, finished = ref.dfs(adj, v, visited)
+            pre += [(v, w, d) for w, d in order]
+            fin += finished
+    finish = {w: i + 1 for i, w in enumerate(fin)}
+    assert got == {w: (root, d, i + 1, finish[w]) for i, (root, w, d) in enumerate(pre)}

@@ -26,6 +26,19 @@ WHERE NOT is_dir AND length > 0
   AND NOT list_bool_or(list_transform(string_split(path, '/'), lambda p: starts_with(p, '_') OR starts_with(p, '.')))
 """
 
+# DuckDB statement of the per-directory totals over an ``fs_entries`` view.
+DIRECTORY_SUMMARY_SQL = r"""
+SELECT d.path,
+       1 + count(CASE WHEN x.is_dir THEN 1 END) AS dirs,
+       count(CASE WHEN NOT x.is_dir THEN 1 END) AS files,
+       coalesce(sum(CASE WHEN NOT x.is_dir THEN x.length END), 0) AS bytes
+FROM fs_entries d
+LEFT JOIN fs_entries x
+  ON x.path <> d.path AND (d.path = '/' OR starts_with(x.path, d.path || '/'))
+WHERE d.is_dir
+GROUP BY d.path
+"""
+
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's file-system listing."""

@@ -45,6 +45,45 @@ SELECT v.id,
 FROM v
 """
 
+# DuckDB statement of the edges with an undeclared end, over ``graph_vertices`` and ``graph_edges`` views.
+UNDECLARED_ENDPOINTS_SQL = r"""
+WITH v AS (
+  SELECT DISTINCT id FROM graph_vertices
+  WHERE name IS NOT NULL AND regexp_replace(name, '\s', '', 'g') <> ''
+)
+SELECT ord, src, dst,
+       CASE WHEN src NOT IN (SELECT id FROM v) AND dst NOT IN (SELECT id FROM v) THEN 'both'
+            WHEN src NOT IN (SELECT id FROM v) THEN 'src' ELSE 'dst' END AS missing
+FROM graph_edges
+WHERE src NOT IN (SELECT id FROM v) OR dst NOT IN (SELECT id FROM v)
+"""
+
+# DuckDB statement of the start check over ``graph_vertices`` and ``graph_starts`` views.
+START_RESOLUTION_SQL = r"""
+WITH v AS (
+  SELECT DISTINCT id FROM graph_vertices
+  WHERE name IS NOT NULL AND regexp_replace(name, '\s', '', 'g') <> ''
+)
+SELECT request_id, start_id, start_id IN (SELECT id FROM v) AS known FROM graph_starts
+"""
+
+# DuckDB statement of the breadth-first hop depths, a bounded recursion over the graph's views.
+BFS_DEPTHS_SQL = r"""
+WITH RECURSIVE v AS (
+  SELECT DISTINCT id FROM graph_vertices
+  WHERE name IS NOT NULL AND regexp_replace(name, '\s', '', 'g') <> ''
+), e AS (
+  SELECT DISTINCT src, dst FROM graph_edges WHERE src IN (SELECT id FROM v) AND dst IN (SELECT id FROM v)
+), roots AS (
+  SELECT DISTINCT start_id AS root FROM graph_starts WHERE start_id IN (SELECT id FROM v)
+), b(root, id, depth) AS (
+  SELECT root, root, 0 FROM roots
+  UNION
+  SELECT b.root, e.dst, b.depth + 1 FROM b JOIN e ON b.id = e.src WHERE b.depth < 10
+)
+SELECT root, id, CAST(min(depth) AS INTEGER) AS depth FROM b GROUP BY root, id
+"""
+
 
 def load(spark: SparkSession, folder: str, validate: bool = False) -> Graph:
     """The folder's graph G; with ``validate`` an empty input fails the load."""

@@ -35,6 +35,20 @@ WHERE t[1] <> '' AND NOT starts_with(t[1], '#') AND len(t) >= 2
 GROUP BY 1, 2
 """
 
+# DuckDB statement of the node, edge-line and distinct-edge counts over a ``link_lines`` view.
+NODE_COUNT_SQL = r"""
+WITH kept AS (
+  SELECT regexp_split_to_array(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                               '[\t\n\x0B\f\r \x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+') AS t
+  FROM link_lines
+), e AS (
+  SELECT t[1] AS src, t[2] AS dst FROM kept WHERE t[1] <> '' AND NOT starts_with(t[1], '#') AND len(t) >= 2
+)
+SELECT (SELECT count(*) FROM (SELECT src FROM e UNION SELECT dst FROM e)) AS nodes,
+       (SELECT count(*) FROM e) AS edges,
+       (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM e)) AS distinct_edges
+"""
+
 
 def edges(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed edge lines ``(path, line_no, src, dst, extra)`` of the folder's link list."""

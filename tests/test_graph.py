@@ -217,3 +217,23 @@ def test_forest_split_into_trees_matches_textbook(spark, pairs):
             fin += finished
     finish = {w: i + 1 for i, w in enumerate(fin)}
     assert got == {w: (root, d, i + 1, finish[w]) for i, (root, w, d) in enumerate(pre)}
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(graphs)
+def test_dfs_over_reachable_parts_matches_textbook(spark, pairs):
+    """With a component limit of zero every root is searched over what it reaches."""
+    from lexigraph.operators import traversal
+
+    names = [f"v{i}" for i in range(8)]
+    edges = [(names[a], names[b]) for a, b in pairs]
+    vdf = spark.createDataFrame([(v, i + 1) for i, v in enumerate(names)], "id string, ord long")
+    edf = spark.createDataFrame([(i + 1, s, d) for i, (s, d) in enumerate(edges)], "ord long, src string, dst string")
+    roots = spark.createDataFrame([("v0",), ("v3",)], "root string")
+    got = _rows(traversal.dfs_from_roots(vdf, edf, roots, group_limit=0, reach_limit=1000), "root", "id", "depth", "visit_order")
+    adj = ref.adjacency(edges)
+    expected = set()
+    for root in ("v0", "v3"):
+        order, _ = ref.dfs(adj, root, set())
+        expected |= {(root, v, d, i + 1) for i, (v, d) in enumerate(order)}
+    assert got == expected

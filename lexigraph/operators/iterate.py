@@ -66,13 +66,6 @@ def materialize_with(df: DataFrame, name: str = "state", **metrics: Column) -> t
     return back, (observation.get if observation is not None else {})
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 _LOW_BITS = (1 << 33) - 1
 
 

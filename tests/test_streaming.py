@@ -89,3 +89,25 @@ def test_text_file_source(spark, tmp_dir):
     out, ckpt = tmp_dir + "/out", tmp_dir + "/ckpt"
     sinks.finish(jobs.running_wordcount(text_file_stream(spark, tmp_dir + "/txt"), out, ckpt, "t_text", how="ascii_whitespace"))
     assert _as_dict(sinks.latest_snapshot(spark, out), "word") == {("hello",): 2, ("world",): 1}
+
+
+def test_arrival_stamp_and_socket_source_build(spark, tmp_dir):
+    from lexigraph.streaming.sources import socket_stream, stamp_arrival
+
+    incoming = tmp_dir + "/in"
+    _stage(spark, incoming, ["a b"], 0)
+    stamped = stamp_arrival(table_file_stream(spark, incoming, SCHEMA).select("value"))
+    assert stamped.isStreaming and stamped.columns == ["value", "timestamp"]
+    out, ckpt = tmp_dir + "/out", tmp_dir + "/ckpt"
+    sinks.finish(jobs.window_wordcount(stamped, "timestamp", out, ckpt, "t_arrival"))
+    got = sinks.latest_snapshot(spark, out).groupBy("word").agg(F.sum("count").alias("n")).collect()
+    assert {r["word"]: r["n"] for r in got} == {"a": 2, "b": 2}
+    # Building the socket source connects to nothing until a query starts.
+    assert socket_stream(spark, "localhost", 9).isStreaming
+
+
+def test_preview_prints_untruncated(spark, capsys):
+    from lexigraph.sources.tables import preview
+
+    preview(spark.createDataFrame([("x" * 40,)], "value string"), 1)
+    assert "x" * 40 in capsys.readouterr().out

@@ -269,9 +269,14 @@ def graph_traversal_job(spark: SparkSession, folder: str, start: str | None = No
 # ------------------------------------------------------------------ components
 
 
-def _scc(spark: SparkSession, folder: str, g: Graph | None = None) -> DataFrame:
+def _scc(spark: SparkSession, folder: str, g: Graph | None = None, weak: DataFrame | None = None) -> DataFrame:
     g = g or load(spark, folder)
-    return materialize(comps.strong_components(g.vertices, g.edges), "scc")
+    return materialize(comps.strong_components(g.vertices, g.edges, components=weak), "scc")
+
+
+def _weak(g: Graph) -> DataFrame:
+    """Weak components of G, computed once for the several methods of one query."""
+    return materialize(comps.weak_components(g.vertices, g.edges), "weak")
 
 
 def scc(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,8 +353,9 @@ def numbered_components(labels: DataFrame, finish: DataFrame) -> DataFrame:
 def scc_numbered(spark: SparkSession, folder: str) -> DataFrame:
     """Strong components numbered in two-pass depth-first order: latest finishing component first."""
     g = load(spark, folder)
-    labels = _scc(spark, folder, g)
-    finish = traversal.dfs_forest(g.vertices, g.edges).select("id", "finish_time")
+    weak = _weak(g)
+    labels = _scc(spark, folder, g, weak)
+    finish = traversal.dfs_forest(g.vertices, g.edges, components=weak).select("id", "finish_time")
     return numbered_components(labels, finish)
 
 
@@ -381,10 +387,11 @@ def compare_methods(labelled: DataFrame, methods: tuple[str, ...] = METHODS) ->
 
 
 def _all_labels(spark: SparkSession, folder: str, g: Graph) -> DataFrame:
-    labels = _scc(spark, folder, g)
-    finish = traversal.dfs_forest(g.vertices, g.edges).select("id", "finish_time")
+    weak = _weak(g)
+    labels = _scc(spark, folder, g, weak)
+    finish = traversal.dfs_forest(g.vertices, g.edges, components=weak).select("id", "finish_time")
     numbered = numbered_components(labels, finish)
-    prop = comps.label_propagation(g.vertices, g.edges)
+    prop = comps.label_propagation(g.vertices, g.edges, components=weak)
     return materialize(
         labels.select("id", F.col("component").alias("smallest_id"))
         .join(numbered.select("id", F.col("component").alias("numbered")), "id")

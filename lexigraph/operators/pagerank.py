@@ -84,8 +84,19 @@ def initial_state(pairs: DataFrame, n: int | None = None) -> DataFrame:
     return adj.select("id", F.lit(rank).alias("rank"), "links")
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+#: Nodes per partition of the cached node and edge tables (edges are typically ten times more).
+NODES_PER_PARTITION = 50_000
+
+
+def _partitions(spark: SparkSession, n: int) -> int:
+    """Partitions for the cached tables: enough for the graph, at most the session's shuffle width.
+
+    A small graph in a session configured for a large cluster would otherwise
+    run hundreds of near-empty tasks every iteration.
+    """
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(spark.sparkContext.defaultParallelism, -(-n // NODES_PER_PARTITION))
+    return max(1, min(width, wanted))
 
 
 def weighted_edges(pairs: DataFrame, weight: str | None = None) -> DataFrame:
@@ -133,9 +144,9 @@ def run(
     Convergence runs, dangling-mass runs and snapshot callbacks cut every step.
     """
     spark = nodes.sparkSession
-    parts = _partitions(spark)
     if n is None:
         n = nodes.count()
+    parts = _partitions(spark, n)
     jump_col = jump if jump is not None else F.lit(1.0 - damping)
 
     node_tab = nodes.select("id", jump_col.cast("double").alias("_jump")).repartition(parts, "id").cache()

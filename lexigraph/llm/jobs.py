@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import language, mixing, packing, quality, toxicity
+from lexigraph.llm import language, mixing, neardup, packing, quality, toxicity
 from lexigraph.llm.sampling import in_fold
 from lexigraph.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack(read_table(spark, folder, "documents"), path, end)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates: links of similarity 0.75 over five-word shingles."""
+    return neardup.near_duplicates(read_table(spark, folder, "documents"))

@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 #: Tokens in a sequence.
 CAPACITY = 2048
-#: Rests that are packed together.
-TOGETHER = 1024
+#: Pieces that are packed together.
+TOGETHER = 1600
+#: Each document whose number in its task is a multiple of the first has its rest cut into pieces of the
+#: second; such filler evens out windows that whole rests would leave unequal.
+FILLER = 4, 256
 #: Characters tokenized at a time.
 SLICE = 1_000_000
 
@@ -119,6 +122,7 @@ def pack(df: DataFrame, tokenizer: str, end: int, key: str = "doc_id", text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, sequence, rests = encoder(spec.value), TaskContext.get().partitionId() << 33, []
+        documents = 0
 
         def table(pieces: list[tuple], key_type: pa.DataType) -> pa.RecordBatch:
             columns = list(zip(*pieces, strict=True)) or [()] * 7
@@ -147,13 +151,14 @@ def pack(df: DataFrame, tokenizer: str, end: int, key: str = "doc_id", text: str
                 for key, ids in zip(keys[at : at + len(part)], encode(part), strict=True):
                     data = np.array([*ids, end], "<u4").tobytes()
                     tokens = len(ids) + 1
-                    for start in range(0, tokens, capacity):
-                        piece = (key, start, min(capacity, tokens - start), tokens, data[4 * start : 4 * (start + capacity)])
-                        if piece[2] == capacity:
-                            out.append((*piece[:4], sequence, 0, piece[4]))
-                            sequence += 1
-                        else:
-                            rests.append(piece)
+                    whole = tokens - tokens % capacity
+                    for start in range(0, whole, capacity):
+                        out.append((key, start, capacity, tokens, sequence, 0, data[4 * start : 4 * (start + capacity)]))
+                        sequence += 1
+                    step = capacity if documents % FILLER[0] else FILLER[1]
+                    for start in range(whole, tokens, step):
+                        rests.append((key, start, min(step, tokens - start), tokens, data[4 * start : 4 * min(tokens, start + step)]))
+                    documents += 1
                 at += len(part)
                 while len(rests) >= TOGETHER:
                     out += packed(rests[:TOGETHER])

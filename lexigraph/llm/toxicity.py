@@ -23,8 +23,9 @@ from lexigraph.llm.sampling import rows_per_label
 
 #: Examples in a block of the index.
 BLOCK = 64
-#: A word is kept if at least so many examples hold it and its G statistic (two classes) is as high.
-LEAST_EXAMPLES, LEAST_G = 4, 16.0
+#: A word is kept if at least so many examples hold it, if one class holds it so many times as often as
+#: the other, and if its G statistic is as high, which chance rarely gives.
+LEAST_EXAMPLES, LEAST_RATIO, LEAST_G = 4, 4.0, 16.0
 #: Searches whose result a task remembers; few documents hold more than a handful of kept words.
 REMEMBERED = 100_000
 
@@ -45,7 +46,8 @@ class ExampleIndex:
     labels: np.ndarray
     postings: list[dict[int, tuple[np.ndarray, np.ndarray]]]
     most: np.ndarray
-    neighbours: int = 15
+    neighbours: int
+    prior: float
     scale: Linear = field(default_factory=lambda: Linear(np.zeros(1), 0.0))
     without: float = 0.5
 
@@ -80,10 +82,10 @@ class ExampleIndex:
         return [(-s, e) for s, e in nsmallest(self.neighbours, ((-s, -e) for s, e in best if s > 0))]
 
     def vote(self, near: list[tuple[float, int]]) -> float:
-        """Log-odds of the neighbours' votes, each weighing more the smaller its distance."""
-        weight = np.array([1 / (1.05 - s) for s, _ in near])
+        """Log-odds of the neighbours' votes, each weighing more the smaller its distance, and of the prior as one faint vote."""
+        weight = np.array([s / (1.1 - s) ** 2 for s, _ in near])
         share = float(weight @ self.labels[[e for _, e in near]])
-        return float(np.log((share + 0.5) / (weight.sum() - share + 0.5)))
+        return float(np.log((share + self.prior) / (weight.sum() - share + 1 - self.prior)))
 
     def score(self, near: list[tuple[float, int]]) -> float:
         if not near:
@@ -105,7 +107,10 @@ def build_index(examples: list[tuple[int, str | None, int]], prior: float, neigh
     kept = []
     for word in sorted(held[0].keys() | held[1].keys()):
         a, b = held[1][word], held[0][word]
-        if a + b >= LEAST_EXAMPLES and toxic and other:
+        if a + b < LEAST_EXAMPLES or not toxic or not other:
+            continue
+        ratio = (a + 0.5) / (toxic + 1) / ((b + 0.5) / (other + 1))
+        if max(ratio, 1 / ratio) >= LEAST_RATIO:
             cells = [(a, toxic, a + b), (b, other, a + b), (toxic - a, toxic, len(labels) - a - b), (other - b, other, len(labels) - a - b)]
             if 2 * sum(n * np.log(n * len(labels) / (row * column)) for n, row, column in cells if n) >= LEAST_G:
                 kept.append(word)
@@ -114,7 +119,7 @@ def build_index(examples: list[tuple[int, str | None, int]], prior: float, neigh
     vectors = [tuple(sorted((terms[w], n) for w, n in bag.items() if w in terms)) for bag in bags]
     # Examples with the same leading word share blocks, which keeps the blocks' bounds tight.
     order = sorted(range(len(examples)), key=lambda i: (max(((idf[t], t) for t, _ in vectors[i]), default=(0, -1)), examples[i][0]))
-    index = ExampleIndex(terms, idf, [examples[i][0] for i in order], labels[order], [{} for _ in kept], np.zeros((len(kept), -(-len(order) // BLOCK))), neighbours)
+    index = ExampleIndex(terms, idf, [examples[i][0] for i in order], labels[order], [{} for _ in kept], np.zeros((len(kept), -(-len(order) // BLOCK))), neighbours, prior)
     gathered: dict[tuple[int, int], list[tuple[int, float]]] = {}
     for at, i in enumerate(order):
         if vectors[i]:

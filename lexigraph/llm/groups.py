@@ -27,7 +27,7 @@ def each_group(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int) ->
         if waiting and any(waiting[-1][k][-1].as_py() != table[k][0].as_py() for k in keys):
             starts = np.append(0, starts)
         begin = 0
-        for start, following in zip(starts, np.append(starts[1:], batch.num_rows), strict=True):
+        for start, following in zip(starts, np.append(starts, batch.num_rows)[1:], strict=True):
             held = sum(t.num_rows for t in waiting) + int(start) - begin
             if held and held + following - start > rows:
                 yield pa.concat_tables([*waiting, table.slice(begin, int(start) - begin)]).combine_chunks()

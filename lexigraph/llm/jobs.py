@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import language, mixing, neardup, packing, quality, toxicity
+from lexigraph.llm import language, licenses, mixing, neardup, packing, quality, search, toxicity, warc
 from lexigraph.llm.sampling import in_fold
+from lexigraph.operators.iterate import scratch_path
 from lexigraph.sources.tables import read_table
 
 
@@ -73,3 +74,20 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates: links of similarity 0.75 over five-word shingles."""
     return neardup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five greatest inner products of every fiftieth vector with all others."""
+    return search.top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to compressed web archives in the shared scratch folder and read every record back."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and how its wording departs from the template."""
+    return licenses.scan(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -132,6 +132,20 @@ def join_leaders(group: np.ndarray, sketches: np.ndarray, leads: np.ndarray, mor
         waiting[leader[kinds]] = free[leader[kinds]] = False
 
 
+def spanned(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first row that the pairs ``a``, ``b`` connect it with."""
+    root = np.arange(n)
+    while True:
+        least = np.minimum(root[a], root[b])
+        before = root.copy()
+        for end in (a, b):
+            np.minimum.at(root, end, least)
+            np.minimum.at(root, before[end], least)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
 def candidate_links(signed: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` whose connected groups hold every pair that shares a band and may be similar.
 
@@ -154,9 +168,9 @@ def candidate_links(signed: DataFrame) -> DataFrame:
             parts = table["parts"].to_numpy()
             pairs = join_leaders(group, sketches, leads, more)
             a, b = (np.concatenate([p[i] for p in pairs]) if pairs else np.empty(0, np.int64) for i in (0, 1))
-            low, high = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
-            linked = np.unique(np.stack([low, high]), axis=1)
-            kept = {"a": linked[0], "b": linked[1], "band": np.zeros(len(linked[0]), np.int64), "parts": np.zeros(len(linked[0]), np.int32)}
+            root = spanned(len(ids), a, b)
+            tied = np.flatnonzero(root != np.arange(len(ids)))
+            kept = {"a": ids[root[tied]], "b": ids[tied], "band": np.zeros(len(tied), np.int64), "parts": np.zeros(len(tied), np.int32)}
             if more and (parts > 1).any():
                 leaders = np.unique(np.concatenate([b, np.setdiff1d(np.arange(len(ids)), a)]))
                 leaders = leaders[parts[leaders] > 1]

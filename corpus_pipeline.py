@@ -43,7 +43,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents by their sources' target weights: some twice, some not at all, one per source in part."""
-    pieces = mixing.mix(docs)
+    pieces = mixing.mix(mixing.sizes(docs))
     taken = pieces.groupBy("doc_id", "epoch").agg(F.min("start").cast("int").alias("_start"), F.sum("length").cast("int").alias("_length")).drop("epoch")
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     part = F.array_join(F.slice(words, F.col("_start") + 1, F.col("_length")), "")

@@ -48,9 +48,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, and the source's size and target."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    taken = mixing.mix(docs).groupBy("doc_id").agg(F.sum("length").alias("taken"))
-    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
+    sized = mixing.sizes(read_table(spark, folder, "documents"))
+    taken = mixing.mix(sized).groupBy("doc_id").agg(F.sum("length").alias("taken"))
     totals = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     goals = [(s, totals[s], t) for s, t in mixing.targets(totals).items()]
     plan = spark.createDataFrame(goals, "_source string, source_size long, target double")

@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexigraph.operators.iterate import materialize
+
 #: Words in a slot.
 BLOCK = 512
 #: Words, and documents, of a source that one task lays end to end.
-RUN_WORDS, RUN_DOCUMENTS = 20_000_000, 50_000
+RUN_WORDS, RUN_DOCUMENTS = 2_000_000, 5_000
 #: Bits of a schedule's points.
 _BITS = 48
 
@@ -95,20 +97,25 @@ def schedule(spark, needs: list[int]) -> DataFrame:
     return placed.unionByName(spark.createDataFrame(missing, placed.schema)) if missing else placed
 
 
-def mix(df: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def sizes(df: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Each document's key, ``source`` and ``size`` in words, counted once and kept in the shared folder."""
+    return materialize(df.select(key, F.col("source").cast("string").alias("source"), word_count("text").alias("size")), "sizes")
+
+
+def mix(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """The mix as pieces of documents: ``slot``, ``source``, the key, ``epoch``, ``start`` and ``length``.
 
-    ``df`` has the key, ``source`` and ``text``.  ``start`` and ``length`` count the document's
+    ``sized`` has the columns of ``sizes``.  ``start`` and ``length`` count the document's
     words; ``epoch`` tells a document's repetitions apart.  Documents without words have no piece.
     The same rows give the same mix.  One row per source passes through Spark's driver.
     """
-    spark = df.sparkSession
-    docs = df.select(F.col(key).alias("_key"), F.col("source").cast("string").alias("source"), word_count("text").alias("size")).filter("size > 0")
+    spark = sized.sparkSession
+    docs = sized.select(F.col(key).alias("_key"), "source", "size").filter("size > 0")
     totals = docs.groupBy("source").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("docs")).collect()
-    sizes = {r["source"]: r["n"] for r in totals}
-    goal = {s: int(t + 1e-6) for s, t in targets(sizes, weights, share, most).items()}
+    words = {r["source"]: r["n"] for r in totals}
+    goal = {s: int(t + 1e-6) for s, t in targets(words, weights, share, most).items()}
     runs = {r["source"]: max(-(-r["n"] // RUN_WORDS), -(-r["docs"] // RUN_DOCUMENTS)) for r in totals}
-    table = [(i, s, sizes[s], goal[s], runs[s]) for i, s in enumerate(goal)]
+    table = [(i, s, words[s], goal[s], runs[s]) for i, s in enumerate(goal)]
     plan = spark.createDataFrame(table, "source_no int, _source string, source_size long, goal long, runs int")
 
     draw = F.pmod(F.xxhash64("_key", F.lit(seed)), F.lit(1 << 40))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.operators.iterate import materialize
+
 
 def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """In- and out-degree of every vertex; parallel edges each count, a self-loop adds to both.
@@ -68,3 +70,25 @@ def out_neighbours(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return edges.join(roots.withColumnRenamed("root", "src"), "src", "left_semi").select(
         F.col("src").alias("root"), "ord", "dst"
     )
+
+
+def triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, neighbours, triangles, clustering)`` of every vertex in the undirected simple graph.
+
+    Each link points from the end with fewer neighbours to the other.  Pairs of targets of one
+    source are then looked up among the links.  So directed, no vertex has more than the square root
+    of twice the number of links as targets, so a hub makes no quadratic list of pairs.
+    """
+    ends = edges.where(F.col("src") != F.col("dst")).select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    links = materialize(ends, "links")
+    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("neighbours"))
+    a, b = (degree.select(F.col("id").alias(end), F.struct("neighbours", "id").alias(f"_{end}")) for end in "ab")
+    ranked = links.join(a, "a").join(b, "b")
+    out = materialize(ranked.select(F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high")), "directed-links")
+    wedges = out.select("low", F.col("high").alias("one")).join(out.select("low", F.col("high").alias("two")), "low").where(F.col("one") < F.col("two"))
+    closed = wedges.join(out.select(F.col("low").alias("one"), F.col("high").alias("two")), ["one", "two"])
+    corners = closed.select(F.explode(F.array("low.id", "one.id", "two.id")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    n, t = F.coalesce("neighbours", F.lit(0)), F.coalesce("triangles", F.lit(0))
+    return vertices.select("id").join(degree, "id", "left").join(corners, "id", "left").select(
+        "id", n.alias("neighbours"), t.alias("triangles"), F.when(n > 1, t / (n * (n - 1) / 2)).alias("clustering")
+    )

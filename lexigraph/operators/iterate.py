@@ -63,13 +63,27 @@ def materialize_with(df: DataFrame, name: str = "state", **metrics: Column) -> t
         df = df.observe(observation, *[expr.alias(key) for key, expr in metrics.items()])
     df.write.mode("errorifexists").parquet(path)
     back = spark.read.schema(df.schema).parquet(path)
+    back.scratch_folder = path
     return back, (observation.get if observation is not None else {})
 
 
+def discard(*states: DataFrame) -> None:
+    """Delete what ``materialize`` wrote for ``states``, once nothing reads it any more.
+
+    DataFrames that didn't come straight from ``materialize`` are left alone.
+    """
+    for state in states:
+        folder = state.__dict__.pop("scratch_folder", None)
+        if folder:
+            spark = state.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 _LOW_BITS = (1 << 33) - 1
 
 
-def _range_sorted(df: DataFrame, order_cols: list[str], partitions: int | None) -> DataFrame:
+def _range_sorted(df: DataFrame, order_cols: list[str]) -> DataFrame:
     """Range-partition and sort ``df`` on ``order_cols``, tagging each row's split and local position.
 
     ``monotonically_increasing_id`` puts the split index in its upper bits and
@@ -81,11 +95,9 @@ def _range_sorted(df: DataFrame, order_cols: list[str], partitions: int | None)
     The tagged rows are therefore written once and every later use reads the
     same assignment.
     """
-    spark = df.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
     mid = F.monotonically_increasing_id()
     tagged = (
-        df.repartitionByRange(n, *order_cols)
+        df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", mid)
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
@@ -95,14 +107,14 @@ def _range_sorted(df: DataFrame, order_cols: list[str], partitions: int | None)
     return materialize(tagged, "ranged")
 
 
-def number_rows(df: DataFrame, order_cols: list[str], name: str, partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     """Number rows 1..n in the global order of the unique key ``order_cols``.
 
     One range shuffle sorts the rows; a table of per-split row counts (one row
     per split, so bounded by the partition count) is broadcast to turn local
     positions into global ones.  No task ever holds all rows.
     """
-    ranged = _range_sorted(df, order_cols, partitions)
+    ranged = _range_sorted(df, order_cols)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -118,7 +130,7 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str, partitions: int
 
 
 def number_within(
-    df: DataFrame, group_cols: list[str], order_cols: list[str], name: str, partitions: int | None = None
+    df: DataFrame, group_cols: list[str], order_cols: list[str], name: str
 ) -> DataFrame:
     """Number rows 1..n inside each group, in the order of ``order_cols``.
 
@@ -128,7 +140,7 @@ def number_within(
     offsets.
     """
     keys = group_cols + order_cols
-    ranged = _range_sorted(df, keys, partitions)
+    ranged = _range_sorted(df, keys)
     slices = ranged.groupBy("_part", *group_cols).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
@@ -141,25 +153,6 @@ def number_within(
     )
 
 
-def running_total(df: DataFrame, order_cols: list[str], value: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Add the exclusive running total of ``value`` in the global order of ``order_cols``."""
-    ranged = _range_sorted(df, order_cols, partitions)
-    within = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_run", F.coalesce(F.sum(value).over(within), F.lit(0)))
-    sums = ranged.groupBy("_part").agg(F.sum(value).alias("_s"))
-    offsets = sums.select(
-        "_part",
-        F.coalesce(
-            F.sum("_s").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_base"),
-    )
-    return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_base") + F.col("_run"))
-        .drop("_part", "_local", "_run", "_base")
-    )
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give a DataFrame at least as many partitions as the cluster has cores.
 

@@ -10,8 +10,8 @@ is ``1 - d`` for every node by default.  Nodes without out-links pass nothing
 on unless ``spread_dangling`` is set, which divides their mass evenly over all
 nodes and makes the ranks a probability distribution.
 
-Layout: the edge table ``(src, dst, w)`` is hash-partitioned by ``src`` and
-cached once, the node table by ``id``.  Each iteration then shuffles only the
+Layout: the edge table ``(src, dst, w)`` is hash-partitioned by ``src``, the
+heaviest sources in several parts, and cached once; the node table by ``id``.  Each iteration then shuffles only the
 rank vector (one row per node) and the contributions, which are summed per
 target before the shuffle, so a page linked from everywhere costs one row per
 map task.  The state is written to Parquet (the caller's snapshot folder or
@@ -26,10 +26,10 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.operators.iterate import materialize
+from lexigraph.operators.iterate import discard, materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -84,19 +84,8 @@ def initial_state(pairs: DataFrame, n: int | None = None) -> DataFrame:
     return adj.select("id", F.lit(rank).alias("rank"), "links")
 
 
-#: Nodes per partition of the cached node and edge tables (edges are typically ten times more).
-NODES_PER_PARTITION = 50_000
-
-
-def _partitions(spark: SparkSession, n: int) -> int:
-    """Partitions for the cached tables: enough for the graph, at most the session's shuffle width.
-
-    A small graph in a session configured for a large cluster would otherwise
-    run hundreds of near-empty tasks every iteration.
-    """
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(spark.sparkContext.defaultParallelism, -(-n // NODES_PER_PARTITION))
-    return max(1, min(width, wanted))
+#: Links of one source that are kept together; a source with more is split.
+LINKS_TOGETHER = 100_000
 
 
 def weighted_edges(pairs: DataFrame, weight: str | None = None) -> DataFrame:
@@ -105,12 +94,28 @@ def weighted_edges(pairs: DataFrame, weight: str | None = None) -> DataFrame:
     Without ``weight`` every distinct target gets ``1 / outdeg``; otherwise the
     share is proportional to the ``weight`` column.
     """
-    per_src = Window.partitionBy("src")
-    if weight is None:
-        w = F.lit(1.0) / F.count(F.lit(1)).over(per_src)
-    else:
-        w = F.col(weight) / F.sum(weight).over(per_src)
-    return pairs.select("src", "dst", w.cast("double").alias("w"))
+    own = F.lit(1.0) if weight is None else F.col(weight)
+    sums = pairs.groupBy("src").agg(F.sum(own).alias("_sum"))
+    return pairs.join(sums, "src").select("src", "dst", (own / F.col("_sum")).cast("double").alias("w"))
+
+
+def split_sources(edges: DataFrame, together: int = LINKS_TOGETHER) -> tuple[DataFrame, DataFrame]:
+    """Edges with a ``part``, partitioned by source and part and cached, and the sources with several parts.
+
+    No part has many more than ``together`` links.  The second table has at most one row for every
+    ``together`` links.
+    """
+    counted = edges.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / together).cast("int").alias("parts"))
+    heavy = materialize(counted.where("parts > 1"), "heavy-sources")
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
+    tagged = edges.join(F.broadcast(heavy), "src", "left").select("src", part.alias("part"), "dst", "w")
+    return tagged.repartition("src", "part").cache(), heavy
+
+
+def copied(state: DataFrame, heavy: DataFrame) -> DataFrame:
+    """The ranks ``(src, rank)`` once for each part of their source."""
+    parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    return state.join(F.broadcast(heavy), "src", "left").select("src", "rank", F.explode(parts).alias("part"))
 
 
 def run(
@@ -141,23 +146,22 @@ def run(
     (``i`` from 1) and must return it re-read from storage; by default it is
     written to the shared checkpoint folder every ``cut_every`` steps (and
     after the last), so a lost executor recomputes at most that many steps.
-    Convergence runs, dangling-mass runs and snapshot callbacks cut every step.
+    Convergence runs, which don't use ``on_state``, dangling-mass runs and snapshot callbacks cut every step.
     """
-    spark = nodes.sparkSession
-    if n is None:
-        n = nodes.count()
-    parts = _partitions(spark, n)
     jump_col = jump if jump is not None else F.lit(1.0 - damping)
 
-    node_tab = nodes.select("id", jump_col.cast("double").alias("_jump")).repartition(parts, "id").cache()
-    edge_tab = edges.select("src", "dst", "w").repartition(parts, "src").cache()
-    sources = edge_tab.select(F.col("src").alias("id")).distinct()
+    node_tab = nodes.select("id", jump_col.cast("double").alias("_jump")).repartition("id").cache()
+    if n is None:
+        n = node_tab.count()
+    edge_tab, heavy = split_sources(edges)
+    sinks = node_tab.join(edge_tab.select(F.col("src").alias("id")).distinct(), "id", "left_anti").select("id").cache()
 
     if initial is None:
         state = node_tab.select("id", F.lit(1.0 / n if n else 0.0).alias("rank"))
     else:
         state = initial.select("id", "rank")
     state = materialize(state, "rank-init")
+    written = [state]
     save = on_state or (lambda i, df: materialize(df, f"rank-{i:03d}"))
 
     step = 0
@@ -166,34 +170,40 @@ def run(
         while step < limit:
             step += 1
             contrib = (
-                edge_tab.join(state.withColumnRenamed("id", "src"), "src")
+                edge_tab.join(copied(state.withColumnRenamed("id", "src"), heavy), ["src", "part"])
                 .groupBy("dst")
                 .agg(F.sum(F.col("rank") * F.col("w")).alias("_mass"))
             )
             extra = F.lit(0.0)
             if spread_dangling:
-                lost = state.join(sources, "id", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
+                lost = state.join(sinks, "id", "left_semi").agg(F.sum("rank")).first()[0] or 0.0
                 extra = F.lit(damping * lost / n)
             new = node_tab.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
                 "id", (F.col("_jump") + F.lit(damping) * F.coalesce(F.col("_mass"), F.lit(0.0)) + extra).alias("rank")
             )
-            every_step = on_state is not None or tolerance is not None or spread_dangling
-            if every_step or step % cut_every == 0 or step == limit:
+            if tolerance is not None:
+                diff = F.abs(F.col("rank") - F.col("_old"))
+                diff = diff / F.abs(F.col("rank")) if relative else diff
+                new = new.join(state.select("id", F.col("rank").alias("_old")), "id").select("id", "rank", diff.alias("_change"))
+                new, seen = materialize_with(new, "rank", change=F.max("_change"))
+                change = seen["change"] or 0.0
+            elif on_state is not None or spread_dangling or step % cut_every == 0 or step == limit:
                 new = save(step, new)
             if tolerance is not None:
-                diff = F.abs(F.col("n.rank") - F.col("o.rank"))
-                if relative:
-                    diff = diff / F.abs(F.col("n.rank"))
-                change = new.alias("n").join(state.alias("o"), "id").agg(F.max(diff)).first()[0] or 0.0
                 log.info("rank step %d: largest change %g", step, change)
+                discard(state)
                 state = new
                 if change < tolerance:
-                    return RankRun(state, step)
+                    return RankRun(state.select("id", "rank"), step)
             else:
+                if "scratch_folder" in new.__dict__:
+                    discard(*written)
+                    written = [new]
                 state = new
         if tolerance is not None:
             raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_iterations} iterations")
-        return RankRun(state, step)
+        return RankRun(state.select("id", "rank"), step)
     finally:
+        sinks.unpersist()
         node_tab.unpersist()
         edge_tab.unpersist()

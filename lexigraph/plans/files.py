@@ -7,16 +7,12 @@ they write to a new folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators.iterate import scratch_path
 from lexigraph.sources import files
-from lexigraph.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from lexigraph.sources.tables import read_table, report
 
 # DuckDB statement of the readable-file inventory over an ``fs_entries`` view.
 FILE_INVENTORY_SQL = r"""
@@ -56,10 +52,10 @@ def directory_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def directory_listing_job(spark: SparkSession, folder: str, root: str = "/warehouse") -> DataFrame:
-    """Recursive listing below ``root`` with each entry's depth; logs item, file and directory totals."""
+    """Recursive listing below ``root`` with each entry's depth; prints item, file and directory totals."""
     entries = files.listing_below(listing(spark, folder), root)
     totals = files.listing_totals(entries).first()
-    log.info("%s: %d items, %d files, %d directories", root, totals["items"], totals["files"], totals["directories"])
+    report("%s: %d items, %d files, %d directories", root, totals["items"], totals["files"], totals["directories"])
     return entries
 
 
@@ -95,3 +91,14 @@ def dataset_append_job(
     files.ingest(lines.where(F.col("path") == target_file).select("line_no", "value"), target_path, "overwrite")
     added = lines.where(F.col("path").startswith(added_prefix))
     return files.extend_dataset(spark, target_path, added, position, f"{root}/staging")
+
+
+def compaction_plan_job(spark: SparkSession, folder: str, block_size: int = 128 * 1024 * 1024) -> DataFrame:
+    """Directories whose data files would fit in fewer files of ``block_size`` bytes.
+
+    Only a directory's own files count: ``(path, files, bytes, files_after)``.
+    """
+    data = files.readable_files(listing(spark, folder)).where(~F.col("path").endswith(".crc"))
+    parent = F.regexp_replace("path", "/[^/]*$", "")
+    totals = data.groupBy(F.when(parent == "", "/").otherwise(parent).alias("path")).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    return totals.withColumn("files_after", F.ceil(F.col("bytes") / block_size)).where(F.col("files_after") < F.col("files"))

@@ -10,8 +10,6 @@ exact text.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +17,10 @@ from lexigraph.operators import components as comps
 from lexigraph.operators import traversal
 from lexigraph.operators.graph import degrees as vertex_degrees
 from lexigraph.operators.graph import out_neighbours as neighbours_of
-from lexigraph.operators.graph import size_summary, transpose
-from lexigraph.operators.iterate import materialize, number_rows
+from lexigraph.operators.graph import size_summary, transpose, triangles
+from lexigraph.operators.iterate import materialize, number_rows, scratch_path
 from lexigraph.sources.graph import Graph, build_graph, comma_edges, comma_vertices, declared_vertices
-from lexigraph.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from lexigraph.sources.tables import read_table, report
 
 # DuckDB statement of the in- and out-degrees over ``graph_vertices`` and ``graph_edges`` views.
 DEGREES_SQL = r"""
@@ -86,10 +82,15 @@ SELECT root, id, CAST(min(depth) AS INTEGER) AS depth FROM b GROUP BY root, id
 
 
 def load(spark: SparkSession, folder: str, validate: bool = False) -> Graph:
-    """The folder's graph G; with ``validate`` an empty input fails the load."""
+    """The folder's graph G, not yet computed; with ``validate`` an empty input fails the load."""
     raw_v = read_table(spark, folder, "graph_vertices").select("id", "ord", "name")
     raw_e = read_table(spark, folder, "graph_edges").select("ord", "src", "dst", "relationship")
-    g = build_graph(raw_v, raw_e, validate=validate)
+    return build_graph(raw_v, raw_e, validate=validate)
+
+
+def load_for_loops(spark: SparkSession, folder: str, validate: bool = False) -> Graph:
+    """The folder's graph G, computed once and kept for jobs that read it many times."""
+    g = load(spark, folder, validate)
     return Graph(materialize(g.vertices, "graph-vertices"), materialize(g.edges, "graph-edges"), g.dropped)
 
 
@@ -108,9 +109,15 @@ def vertex_list_scan(spark: SparkSession, folder: str) -> DataFrame:
     return declared_vertices(raw).select("id", "ord", "name")
 
 
-def graph_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Edges of G in file order ``(ord, src, dst, relationship)``; fails on empty inputs."""
-    return load(spark, folder, validate=True).edges
+def graph_load(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Edges of G ``(ord, src, dst, relationship)``; fails on empty inputs.
+
+    Edges with an undeclared end are written, with what they miss, to the folder ``quarantine``, by
+    default a new one in the shared checkpoint folder.
+    """
+    g = load(spark, folder, validate=True)
+    g.dropped.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "quarantined-edges"))
+    return g.edges
 
 
 def undeclared_endpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,26 +127,13 @@ def undeclared_endpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """For every traversal request, whether its start id is a vertex of G."""
-    g = load(spark, folder)
     starts = read_table(spark, folder, "graph_starts").select("request_id", "start_id")
-    known = g.vertices.select(F.col("id").alias("start_id"), F.lit(True).alias("known"))
+    known = vertex_list_scan(spark, folder).select(F.col("id").alias("start_id"), F.lit(True).alias("known"))
     return starts.join(known, "start_id", "left").select(
         "request_id", "start_id", F.coalesce("known", F.lit(False)).alias("known")
     )
 
 
-def resolve_start(g: Graph, start: str | None = None) -> str:
-    """The start vertex of a single traversal: ``start`` if declared, else the smallest-``ord`` vertex."""
-    if start is None:
-        first = g.vertices.agg(F.min(F.struct("ord", "id")).alias("f")).first()["f"]
-        if first is None:
-            raise ValueError("the graph has no vertices")
-        return first["id"]
-    if g.vertices.where(F.col("id") == start).isEmpty():
-        raise ValueError(f"start vertex {start!r} is not in the graph")
-    return start
-
-
 def degrees(spark: SparkSession, folder: str) -> DataFrame:
     """In- and out-degree of every vertex of G, isolated vertices included."""
     g = load(spark, folder)
@@ -178,7 +172,7 @@ def comma_edge_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def bfs_depths(spark: SparkSession, folder: str, max_depth: int = 10) -> DataFrame:
     """Fewest hops ``(root, id, depth)`` from each requested start, up to ``max_depth``."""
-    g = load(spark, folder)
+    g = load_for_loops(spark, folder)
     return traversal.bfs(g.edges, requested_roots(spark, folder, g), max_depth)
 
 
@@ -190,93 +184,12 @@ def bfs_levels(spark: SparkSession, folder: str, max_depth: int = 10) -> DataFra
     )
 
 
-# ------------------------------------------------------------------ depth-first
-
-
-def dfs_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Depth-first preorder ``(root, id, depth, visit_order)`` from each requested start."""
-    g = load(spark, folder)
-    return traversal.dfs_from_roots(g.vertices, g.edges, requested_roots(spark, folder, g))
-
-
-def dfs_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per requested start: vertices visited and greatest tree depth."""
-    return dfs_order(spark, folder).groupBy("root").agg(
-        F.count(F.lit(1)).alias("visited"), F.max("depth").alias("max_depth")
-    )
-
-
-def dfs_levels(spark: SparkSession, folder: str) -> DataFrame:
-    """Per requested start and tree depth: vertex count and ids in visit order."""
-    visits = dfs_order(spark, folder)
-    return visits.groupBy("root", "depth").agg(
-        F.count(F.lit(1)).alias("vertices"),
-        F.sort_array(F.collect_list(F.struct("visit_order", "id"))).getField("id").alias("ids"),
-    )
-
-
-def _forest(spark: SparkSession, folder: str) -> DataFrame:
-    g = load(spark, folder)
-    return materialize(traversal.dfs_forest(g.vertices, g.edges), "dfs-forest")
-
-
-def dfs_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole-graph depth-first forest: each vertex's tree root, depth and global preorder."""
-    return _forest(spark, folder).select("id", "root", "depth", "preorder")
-
-
-def dfs_finish_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Postorder finish number of every vertex over the whole-graph depth-first forest."""
-    return _forest(spark, folder).select("id", "finish_time")
-
-
-def graph_traversal_job(spark: SparkSession, folder: str, start: str | None = None, max_depth: int = 10) -> DataFrame:
-    """Load and validate G, then traverse from one start vertex.
-
-    Fails on empty inputs or an unknown start; edges with undeclared ends are
-    reported and dropped.  Returns every vertex with its cleaned name,
-    depth-first order and depth (null if unreached) and breadth-first hop
-    depth (-1 beyond ``max_depth`` or unreached), and logs the counts.
-    """
-    g = load(spark, folder, validate=True)
-    dropped = g.dropped.count()
-    if dropped:
-        log.warning("dropped %d edges with undeclared endpoints", dropped)
-    root = resolve_start(g, start)
-    roots = spark.range(1).select(F.lit(root).alias("root"))
-    dfs = traversal.dfs_from_roots(g.vertices, g.edges, roots).select(
-        "id", F.col("visit_order").alias("dfs_order"), F.col("depth").alias("dfs_depth")
-    )
-    bfs = traversal.bfs(g.edges, roots, max_depth).select("id", F.col("depth").alias("bfs_depth"))
-    result = materialize(
-        g.vertices.join(dfs, "id", "left").join(bfs, "id", "left").select(
-            "id", "name", "dfs_order", "dfs_depth", F.coalesce("bfs_depth", F.lit(-1)).cast("int").alias("bfs_depth")
-        ),
-        "traversal",
-    )
-    stats = result.agg(
-        F.count(F.lit(1)).alias("vertices"),
-        F.count("dfs_order").alias("visited"),
-        F.max("dfs_depth").alias("max_depth"),
-    ).first()
-    log.info(
-        "start %s: %d vertices, %d edges, %d visited, greatest depth %s",
-        root, stats["vertices"], g.edges.count(), stats["visited"], stats["max_depth"],
-    )
-    return result
-
-
 # ------------------------------------------------------------------ components
 
 
-def _scc(spark: SparkSession, folder: str, g: Graph | None = None, weak: DataFrame | None = None) -> DataFrame:
-    g = g or load(spark, folder)
-    return materialize(comps.strong_components(g.vertices, g.edges, components=weak), "scc")
-
-
-def _weak(g: Graph) -> DataFrame:
-    """Weak components of G, computed once for the several methods of one query."""
-    return materialize(comps.weak_components(g.vertices, g.edges), "weak")
+def _scc(spark: SparkSession, folder: str, g: Graph | None = None) -> DataFrame:
+    g = g or load_for_loops(spark, folder)
+    return materialize(comps.strong_components(g.vertices, g.edges).select("id", "component"), "scc")
 
 
 def scc(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,7 +220,7 @@ def scc_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def scc_condensation(spark: SparkSession, folder: str) -> DataFrame:
     """The component graph: edges of G between different strong components, counted."""
-    g = load(spark, folder)
+    g = load_for_loops(spark, folder)
     labels = _scc(spark, folder, g)
     linked = g.edges.join(labels.select(F.col("id").alias("src"), F.col("component").alias("src_component")), "src").join(
         labels.select(F.col("id").alias("dst"), F.col("component").alias("dst_component")), "dst"
@@ -320,43 +233,30 @@ def scc_condensation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scc_capped(spark: SparkSession, folder: str, iterations: int = 3) -> DataFrame:
-    """Strong components by repeated trim, colour and peel passes, stopped after ``iterations`` passes.
+    """Strong components found within ``iterations`` passes.
 
-    Vertices still unresolved after the last pass keep their own id, so on a
-    graph needing more passes the result is not a partition into components.
+    Vertices still open after the last pass keep their own id and are marked as not ``resolved``.
     """
-    g = load(spark, folder)
-    return comps.strong_components(g.vertices, g.edges, group_limit=None, max_outer=iterations, trim_passes=None)
+    g = load_for_loops(spark, folder)
+    return comps.strong_components(g.vertices, g.edges, max_passes=iterations)
 
 
 def label_propagation(spark: SparkSession, folder: str, max_rounds: int = 20) -> DataFrame:
     """Minimum-label propagation forward then backward, each phase capped at ``max_rounds``."""
-    g = load(spark, folder)
+    g = load_for_loops(spark, folder)
     return comps.label_propagation(g.vertices, g.edges, max_rounds)
 
 
 def weak_components(spark: SparkSession, folder: str) -> DataFrame:
     """Weakly connected components, labelled by the smallest member id."""
-    g = load(spark, folder)
+    g = load_for_loops(spark, folder)
     return comps.weak_components(g.vertices, g.edges)
 
 
-def numbered_components(labels: DataFrame, finish: DataFrame) -> DataFrame:
-    """Number components 0..k-1 by their members' latest finish time, latest first."""
-    latest = labels.join(finish, "id").groupBy("component").agg(F.max("finish_time").alias("_last"))
-    numbered = number_rows(latest.select("component", (-F.col("_last")).alias("_key")), ["_key"], "_n")
-    return labels.join(numbered.select("component", (F.col("_n") - 1).alias("number")), "component").select(
-        "id", F.col("number").alias("component")
-    )
-
-
-def scc_numbered(spark: SparkSession, folder: str) -> DataFrame:
-    """Strong components numbered in two-pass depth-first order: latest finishing component first."""
-    g = load(spark, folder)
-    weak = _weak(g)
-    labels = _scc(spark, folder, g, weak)
-    finish = traversal.dfs_forest(g.vertices, g.edges, components=weak).select("id", "finish_time")
-    return numbered_components(labels, finish)
+def numbered_components(labels: DataFrame) -> DataFrame:
+    """Number components 0..k-1 in the order of their labels."""
+    numbered = number_rows(labels.select("component").distinct(), ["component"], "_n")
+    return labels.join(numbered, "component").select("id", (F.col("_n") - 1).alias("component"))
 
 
 METHODS = ("smallest_id", "numbered", "propagation")
@@ -387,11 +287,9 @@ def compare_methods(labelled: DataFrame, methods: tuple[str, ...] = METHODS) ->
 
 
 def _all_labels(spark: SparkSession, folder: str, g: Graph) -> DataFrame:
-    weak = _weak(g)
-    labels = _scc(spark, folder, g, weak)
-    finish = traversal.dfs_forest(g.vertices, g.edges, components=weak).select("id", "finish_time")
-    numbered = numbered_components(labels, finish)
-    prop = comps.label_propagation(g.vertices, g.edges, components=weak)
+    labels = _scc(spark, folder, g)
+    numbered = numbered_components(labels)
+    prop = comps.label_propagation(g.vertices, g.edges)
     return materialize(
         labels.select("id", F.col("component").alias("smallest_id"))
         .join(numbered.select("id", F.col("component").alias("numbered")), "id")
@@ -402,29 +300,38 @@ def _all_labels(spark: SparkSession, folder: str, g: Graph) -> DataFrame:
 
 def scc_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Compare component methods pairwise: label counts and whether the partitions agree."""
-    g = load(spark, folder)
+    g = load_for_loops(spark, folder)
     return compare_methods(_all_labels(spark, folder, g))
 
 
 def scc_all_methods_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Degrees, strong components and label propagation per vertex, with logged comparisons.
+    """Degrees, strong components and label propagation per vertex, with printed comparisons.
 
-    Logs vertex and edge counts, component sizes and the largest component,
+    Prints vertex and edge counts, component sizes and the largest component,
     and for each pair of methods whether counts and partitions agree.
     """
-    g = load(spark, folder, validate=True)
+    g = load_for_loops(spark, folder, validate=True)
     labelled = _all_labels(spark, folder, g)
     deg = vertex_degrees(g.vertices, g.edges)
     result = deg.join(labelled, "id").select(
         "id", "in_degree", "out_degree", F.col("smallest_id").alias("scc"), "propagation"
     )
-    log.info("graph: %d vertices, %d edges (%d dropped)", g.vertices.count(), g.edges.count(), g.dropped.count())
+    report("graph: %d vertices, %d edges (%d dropped)", g.vertices.count(), g.edges.count(), g.dropped.count())
     sizes = comps.component_sizes(labelled.select("id", F.col("smallest_id").alias("component")), members=False)
     largest = sizes.orderBy(F.desc("size"), F.asc("component")).first()
-    log.info("%d strong components; largest %s with %d vertices", sizes.count(), largest["component"], largest["size"])
+    report("%d strong components; largest %s with %d vertices", sizes.count(), largest["component"], largest["size"])
     for row in compare_methods(labelled).collect():
-        log.info(
+        report(
             "%s vs %s: %d vs %d components, same count %s, same partition %s",
             row["method_a"], row["method_b"], row["components_a"], row["components_b"], row["same_count"], row["same_partition"],
         )
     return result
+
+
+# ------------------------------------------------------------------ neighbourhoods
+
+
+def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vertex's neighbours, triangles and clustering coefficient, edge directions aside."""
+    g = load_for_loops(spark, folder)
+    return triangles(g.vertices, g.edges)

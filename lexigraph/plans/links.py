@@ -9,8 +9,6 @@ unnormalised update ``r'(v) = 0.15 + 0.85 * sum r(u) / outdeg(u)``.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +16,7 @@ from lexigraph.functions.parse import anchor_weight
 from lexigraph.operators import pagerank as pr
 from lexigraph.operators.iterate import materialize, scratch_path, spread
 from lexigraph.sources.links import format_rank_state, parse_edges, parse_rank_state, read_rank_state
-from lexigraph.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from lexigraph.sources.tables import read_table, report
 
 # DuckDB statement of the distinct links over a ``link_lines`` view.
 DISTINCT_LINKS_SQL = r"""
@@ -300,9 +296,9 @@ def _publish_final(spark: SparkSession, out: str, last: int) -> None:
 
 def _report(state: DataFrame) -> None:
     for row in top_ranks(state, 20).collect():
-        log.info("top %2d  %s  %.6f", row["position"], row["id"], row["rank"])
+        report("top %2d  %s  %.6f", row["position"], row["id"], row["rank"])
     stats = rank_stats(state).first()
-    log.info(
+    report(
         "nodes %d, mean %.6f, highest %s %.6f, lowest %s %.6f",
         stats["nodes"], stats["mean_rank"], stats["max_id"], stats["max_rank"], stats["min_id"], stats["min_rank"],
     )
@@ -325,7 +321,7 @@ def pagerank_job(spark: SparkSession, folder: str, out: str | None = None, itera
     """End-to-end PageRank with text snapshots under ``out``.
 
     Writes ``initial``, then each step's state to ``iter00`` .. ``iterNN``
-    (replacing old output), copies the last to ``final``, logs the top 20 and
+    (replacing old output), copies the last to ``final``, prints the top 20 and
     the rank statistics, and returns the final ``(id, rank)``.
     """
     root = (out or scratch_path(spark, "pagerank-job")).rstrip("/")
@@ -374,3 +370,23 @@ def link_degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
         ).alias("d")
     ).select("d.*")
     return both.groupBy("direction", "degree").agg(F.count(F.lit(1)).alias("nodes"))
+
+
+def rank_change_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved ranks against those of the current links: ``(id, old_rank, new_rank, ratio)``.
+
+    Of a saved id with several lines the highest rank counts.  A saved rank that is not a number
+    fails the job.  Prints how many pages rose, fell, appeared and vanished.
+    """
+    saved = F.split(F.col("value"), "\t", 3)
+    lines = read_table(spark, folder, "rank_lines").where(F.size(saved) == 3).select(saved[0].alias("id"), F.trim(saved[1]).alias("text"))
+    number = F.expr("try_cast(text as double)")
+    checked = F.when(number.isNull() | F.isnan(number), F.raise_error(F.concat(F.lit("not a rank: "), "text"))).otherwise(number)
+    old = lines.groupBy("id").agg(F.max(checked).alias("old_rank"))
+    new = ranks(spark, folder).withColumnRenamed("rank", "new_rank")
+    ratio = F.when(F.col("old_rank") != 0, F.col("new_rank") / F.col("old_rank"))
+    change = materialize(old.join(new, "id", "full").select("id", "old_rank", "new_rank", ratio.alias("ratio")), "rank-change")
+    kinds = {"rose": F.col("new_rank") > F.col("old_rank"), "fell": F.col("new_rank") < F.col("old_rank"), "appeared": F.col("old_rank").isNull(), "vanished": F.col("new_rank").isNull()}
+    found = change.agg(*[F.count_if(test).alias(kind) for kind, test in kinds.items()]).first()
+    report("pages: " + ", ".join(f"{found[kind]} {kind}" for kind in kinds))
+    return change

@@ -18,3 +18,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def preview(df: DataFrame, n: int = 20) -> None:
     """Print the first ``n`` rows without truncating long values."""
     df.show(n, truncate=False)
+
+
+def report(message: str, *values: object) -> None:
+    """Print one line of a job's report."""
+    print(message % values if values else message, flush=True)

@@ -68,7 +68,7 @@ def upserted_counts(
     lines: DataFrame, out: str, checkpoint: str, name: str = "upserted_counts", how: str = "normalised", trigger: str | None = None
 ) -> StreamingQuery:
     """Running totals kept as a table merged by word: each trigger emits only the changed words."""
-    return sinks.upserts(running_counts(lines, how), out, checkpoint, name, trigger=trigger)
+    return sinks.upserts(running_counts(lines, how), ["word"], out, checkpoint, name, trigger=trigger)
 
 
 def upserted_window_counts(
@@ -88,7 +88,7 @@ def upserted_window_counts(
     it changes are emitted.
     """
     counts = windowed_counts(lines, time_col, size, slide, how)
-    return sinks.upserts(counts, out, checkpoint, name, trigger=trigger)
+    return sinks.upserts(counts, ["window_start", "word"], out, checkpoint, name, trigger=trigger)
 
 
 def appended_window_counts(

@@ -7,9 +7,8 @@ Results go to files in shared storage, never to driver memory:
   replayed batch after a failure writes the same folder again).
   ``latest_snapshot`` reads the newest one.
 * ``upserts``: in update mode each micro-batch holds only the rows whose
-  values changed; they are logged to ``<out>/batch=<id>`` and
-  ``read_upserted`` merges the log by key, the newest batch winning, so a key
-  never appears twice.
+  values changed; they are merged by key into the table of the batch before,
+  so a key never appears twice.  ``latest_snapshot`` reads the newest table.
 * ``append``: append mode with a watermark writes each finished window once
   through the Parquet file sink, which is exactly-once by itself.
 
@@ -52,7 +51,7 @@ def snapshots(
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest snapshot written by ``snapshots`` (without its batch column)."""
+    """The newest table written by ``snapshots`` or ``upserts`` (without its batch column)."""
     every = spark.read.parquet(out)
     newest = every.agg(F.max("batch")).first()[0]
     return every.where(F.col("batch") == F.lit(newest)).drop("batch")
@@ -63,22 +62,31 @@ def all_snapshots(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def upserts(df: DataFrame, out: str, checkpoint: str, name: str, trigger: str | None = None) -> StreamingQuery:
-    """Start an update-mode query logging each micro-batch's changed rows by batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+def upserts(df: DataFrame, keys: list[str], out: str, checkpoint: str, name: str, trigger: str | None = None) -> StreamingQuery:
+    """Start an update-mode query that merges each micro-batch's changed rows into a table by ``keys``.
+
+    Every batch writes the merged table to ``<out>/batch=<id>``: the changed rows, and of the batch
+    before it the rows whose keys didn't change.  A replayed batch merges into the same older table
+    again.  Of the tables written since the start, only the last two are kept.
+    """
+    written: list[int] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        root = spark._jvm.org.apache.hadoop.fs.Path(out)
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(root)] if files.exists(root) else []
+        older = [int(n.removeprefix("batch=")) for n in names if n.startswith("batch=") and int(n.removeprefix("batch=")) < batch_id]
+        table = batch
+        if older:
+            table = spark.read.parquet(f"{out}/batch={max(older)}").join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        table.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        written.append(batch_id)
+        while len(written) > 2:
+            files.delete(spark._jvm.org.apache.hadoop.fs.Path(f"{out}/batch={written.pop(0)}"), True)
 
     writer = df.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(write), trigger).start()
-
-
-def read_upserted(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The upserted table: for every key, the row from the newest batch that changed it."""
-    log = spark.read.parquet(out)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    merged = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _trigger(writer.foreachBatch(merge), trigger).start()
 
 
 def append_files(df: DataFrame, out: str, checkpoint: str, name: str, trigger: str | None = None) -> StreamingQuery:

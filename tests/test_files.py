@@ -88,3 +88,10 @@ def test_scan_files_reads_only_metadata(spark, tmp_dir):
         f.write("")
     found = [(r["path"].rsplit("/", 1)[-1], r["length"]) for r in files.scan_files(spark, tmp_dir + "/tree").collect()]
     assert found == [("one.txt", 6)]
+
+
+def test_compaction_plan(spark, tmp_dir):
+    rows = [_entry(p, False, n) for p, n in [("/d/a", 10), ("/d/b", 10), ("/d/_SUCCESS", 5), ("/d/x.crc", 5), ("/d/e/c", 10), ("/top", 60), ("/top2", 60)]]
+    write_table(spark, tmp_dir, "fs_entries", rows, FS_SCHEMA)
+    got = {tuple(r) for r in file_plans.compaction_plan_job(spark, tmp_dir, block_size=100).collect()}
+    assert got == {("/d", 2, 20, 1)}

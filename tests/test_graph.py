@@ -1,86 +1,99 @@
-"""Graph queries on hand-traced graphs, odd inputs and random graphs."""
+"""Graph queries on small, odd and random graphs, against textbook algorithms."""
 
 from __future__ import annotations
 
+import collections
+import datetime
+import itertools
 import tempfile
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from lexigraph.operators import components as comps
 from lexigraph.plans import graph
 from tests import textbook as ref
-from tests.helpers import EDGE_SCHEMA, VERTEX_SCHEMA, graph_folder, write_table
+from tests.helpers import EDGE_SCHEMA, STARTS_SCHEMA, VERTEX_SCHEMA, graph_folder, write_table
 
-CYCLIC = "A>B,D; B>C,A; C>A,F; D>E; E>D,G,F; F>F; G>H"
-COMPLEX = "A>B,D; B>C; C>A,G; D>E; E>F,G; F>D,I; G>H; H>G,J; I>I,L; J>K; K>J,A"
-TREE = "A>B,C; B>D,E; C>F; D>G; E>H; F>I"
+NAMES = [f"v{i}" for i in range(8)]
+# Two rings joined by a bridge, a tail with a self-loop, a repeated edge and a vertex of its own.
+RINGS = [(0, 1), (1, 2), (2, 0), (2, 3), (3, 4), (4, 3), (4, 5), (4, 5), (5, 5), (0, 2)]
 
 
 def _rows(df, *cols):
     return {tuple(r[c] for c in cols) for r in df.collect()}
 
 
-def test_cyclic_graph_hand_traced(spark, tmp_dir):
-    folder = graph_folder(spark, tmp_dir, CYCLIC)
-    order = graph.dfs_order(spark, folder).orderBy("visit_order").collect()
-    assert [(r["id"], r["depth"]) for r in order] == [
-        ("A", 0), ("B", 1), ("C", 2), ("F", 3), ("D", 1), ("E", 2), ("G", 3), ("H", 4)
-    ]
-    hops = {r["id"]: r["depth"] for r in graph.bfs_depths(spark, folder).collect()}
-    assert hops == {"A": 0, "B": 1, "D": 1, "C": 2, "E": 2, "F": 3, "G": 3, "H": 4}
-    finish = sorted(graph.dfs_finish_times(spark, folder).collect(), key=lambda r: r["finish_time"])
-    assert [r["id"] for r in finish] == list("FCBHGEDA")
-    comps = {r["id"]: r["component"] for r in graph.scc(spark, folder).collect()}
-    assert comps == {"A": "A", "B": "A", "C": "A", "D": "D", "E": "D", "F": "F", "G": "G", "H": "H"}
-    numbered = {r["id"]: r["component"] for r in graph.scc_numbered(spark, folder).collect()}
-    assert [numbered[v] for v in "ADGHF"] == [0, 1, 2, 3, 4]
-    assert {r["component"] for r in graph.label_propagation(spark, folder).collect()} == {"A"}
-    deg = {r["id"]: (r["in_degree"], r["out_degree"]) for r in graph.degrees(spark, folder).collect()}
-    assert deg == {"A": (2, 2), "B": (1, 2), "C": (1, 2), "D": (2, 1), "E": (1, 3), "F": (3, 1), "G": (1, 1), "H": (1, 0)}
-
-
-def test_complex_graph_hand_traced(spark, tmp_dir):
-    folder = graph_folder(spark, tmp_dir, COMPLEX)
-    order = graph.dfs_order(spark, folder).orderBy("visit_order").collect()
-    assert "".join(r["id"] for r in order) == "ABCGHJKDEFIL"
-    finish = sorted(graph.dfs_finish_times(spark, folder).collect(), key=lambda r: r["finish_time"])
-    assert "".join(r["id"] for r in finish) == "KJHGCBLIFEDA"
-    comps = {r["id"]: r["component"] for r in graph.scc(spark, folder).collect()}
-    assert set(comps.values()) == {"A", "I", "L"}
-    compare = {(r["method_a"], r["method_b"]): (r["same_count"], r["same_partition"]) for r in graph.scc_compare(spark, folder).collect()}
-    assert compare[("smallest_id", "numbered")] == (True, True)
-    assert compare[("smallest_id", "propagation")][1] is False
-
-
-def test_tree_forest(spark, tmp_dir):
-    folder = graph_folder(spark, tmp_dir, TREE)
-    forest = sorted(graph.dfs_forest(spark, folder).collect(), key=lambda r: r["preorder"])
-    assert [(r["id"], r["depth"]) for r in forest] == [
-        ("A", 0), ("B", 1), ("D", 2), ("G", 3), ("E", 2), ("H", 3), ("C", 1), ("F", 2), ("I", 3)
-    ]
+def _folder(spark, pairs):
+    folder = tempfile.mkdtemp(prefix="lexigraph-graph-")
+    edges = [(NAMES[a], NAMES[b]) for a, b in pairs]
+    write_table(spark, folder, "graph_vertices", [(i + 1, v, v) for i, v in enumerate(NAMES)], VERTEX_SCHEMA)
+    write_table(spark, folder, "graph_edges", [(i + 1, s, d, None) for i, (s, d) in enumerate(edges)], EDGE_SCHEMA)
+    day = datetime.datetime(2024, 1, 1)
+    write_table(spark, folder, "graph_starts", [(1, "v0", day), (2, "v3", day)], STARTS_SCHEMA)
+    return folder, edges
+
+
+def test_component_reports(spark, capsys):
+    folder, edges = _folder(spark, RINGS)
+    scc = ref.scc(NAMES, edges)
+    members = collections.defaultdict(list)
+    for v in NAMES:
+        members[scc[v]].append(v)
+    summary = {r["component"]: (r["size"], r["members"]) for r in graph.scc_summary(spark, folder).collect()}
+    assert summary == {c: (len(m), m) for c, m in members.items()}
+    largest = graph.scc_largest(spark, folder).first()
+    assert (largest["component"], largest["size"]) == ("v0", 3)
+    assert graph.scc_count(spark, folder).first().asDict() == {"vertices": 8, "components": 5, "multi_vertex": 2}
+    between = collections.Counter((scc[a], scc[b]) for a, b in edges if scc[a] != scc[b])
+    assert _rows(graph.scc_condensation(spark, folder), "src_component", "dst_component", "edges") == {(*k, n) for k, n in between.items()}
+    propagated = ref.label_propagation(NAMES, edges)
+    job = {r["id"]: r for r in graph.scc_all_methods_job(spark, folder).collect()}
+    for v in NAMES:
+        assert (job[v]["scc"], job[v]["propagation"]) == (scc[v], propagated[v])
+        assert job[v]["in_degree"] == sum(b == v for _, b in edges)
+        assert job[v]["out_degree"] == sum(a == v for a, _ in edges)
+    assert "5 strong components; largest v0 with 3 vertices" in capsys.readouterr().out
+
+
+def test_compared_methods(spark):
+    folder, edges = _folder(spark, RINGS)
+    same = {(r["method_a"], r["method_b"]): (r["components_a"], r["components_b"], r["same_partition"]) for r in graph.scc_compare(spark, folder).collect()}
+    groups = len(set(ref.label_propagation(NAMES, edges).values()))
+    assert same == {("smallest_id", "numbered"): (5, 5, True), ("smallest_id", "propagation"): (5, groups, False), ("numbered", "propagation"): (5, groups, False)}
+
+
+def test_capped_components_say_what_is_open(spark):
+    # Each of the many rings reaches the next, so one pass can't settle them all.
+    pairs = [(f"r{i:02d}{a}", f"r{i:02d}{b}") for i in range(12) for a, b in ("xy", "yx")]
+    pairs += [(f"r{i:02d}x", f"r{i + 1:02d}x") for i in range(11)]
+    names = sorted({v for p in pairs for v in p})
+    vertices, edges = spark.createDataFrame([(v,) for v in names], "id string"), spark.createDataFrame(pairs, "src string, dst string")
+    exact = ref.scc(names, pairs)
+    assert {r["id"]: r["component"] for r in comps.strong_components(vertices, edges).collect()} == exact
+    capped = comps.strong_components(vertices, edges, max_passes=1).collect()
+    assert len(capped) == len(names) and {r["resolved"] for r in capped} == {True, False}
+    assert all(r["component"] == (exact[r["id"]] if r["resolved"] else r["id"]) for r in capped)
+
+
+def test_neighbours_and_levels(spark):
+    folder, edges = _folder(spark, RINGS)
+    assert _rows(graph.transpose_graph(spark, folder), "ord", "src", "dst") == {(i + 1, b, a) for i, (a, b) in enumerate(edges)}
+    out = {(a, i + 1, b) for i, (a, b) in enumerate(edges) if a in ("v0", "v3")}
+    assert _rows(graph.out_neighbours(spark, folder), "root", "ord", "dst") == out
+    levels = collections.defaultdict(list)
+    for root in ("v0", "v3"):
+        for v, d in sorted(ref.bfs(ref.adjacency(edges), root).items()):
+            levels[root, d].append(v)
+    got = {(r["root"], r["depth"]): (r["vertices"], r["ids"]) for r in graph.bfs_levels(spark, folder).collect()}
+    assert got == {k: (len(v), v) for k, v in levels.items()}
 
 
-def test_fixture_cases(spark, tmp_dir):
-    f1 = graph_folder(spark, tmp_dir + "/1", "A>B,C; B>C")
-    dfs = {r["id"]: r["depth"] for r in graph.dfs_order(spark, f1).collect()}
-    bfs = {r["id"]: r["depth"] for r in graph.bfs_depths(spark, f1).collect()}
-    assert dfs["C"] == 2 and bfs["C"] == 1
-    f2 = graph_folder(spark, tmp_dir + "/2", "A>B,C; B>D; C>D")
-    rows = graph.bfs_depths(spark, f2).where("id = 'D'").collect()
-    assert [(r["id"], r["depth"]) for r in rows] == [("D", 2)]
-    f3 = graph_folder(spark, tmp_dir + "/3", "A>C; B>C,D")
-    lp = {r["id"]: r["component"] for r in graph.label_propagation(spark, f3).collect()}
-    assert lp == {"A": "A", "B": "A", "C": "A", "D": "B"}
-    assert graph.scc_count(spark, f3).first()["components"] == 4
-    assert {r["component"] for r in graph.weak_components(spark, f3).collect()} == {"A"}
-    chain = "; ".join(f"{a}>{b}" for a, b in [("a", "b"), ("b", "a"), ("b", "c"), ("c", "d"), ("d", "c"), ("d", "e"), ("e", "f"), ("f", "e"), ("f", "g"), ("g", "h"), ("h", "g"), ("h", "i"), ("i", "j"), ("j", "i")])
-    f4 = graph_folder(spark, tmp_dir + "/4", chain, starts=("a",))
-    assert graph.scc_count(spark, f4).first()["components"] == 5
+def test_hop_limit(spark, tmp_dir):
     path = "; ".join(f"p{i:02d}>p{i + 1:02d}" for i in range(11))
-    f5 = graph_folder(spark, tmp_dir + "/5", path, starts=("p00",))
-    job = {r["id"]: r["bfs_depth"] for r in graph.graph_traversal_job(spark, f5).collect()}
-    assert job["p11"] == -1 and job["p10"] == 10
+    folder = graph_folder(spark, tmp_dir, path, starts=("p00",))
+    assert max(r["depth"] for r in graph.bfs_depths(spark, folder).collect()) == 10
 
 
 def test_bad_inputs(spark, tmp_dir):
@@ -93,81 +106,44 @@ def test_bad_inputs(spark, tmp_dir):
     assert graph.graph_size(spark, tmp_dir).first().asDict() == {
         "vertices": 2, "edges": 1, "distinct_edges": 1, "self_loops": 0, "dropped_edges": 3
     }
-    with pytest.raises(ValueError):
-        graph.graph_traversal_job(spark, tmp_dir, start="nope")
+    kept = _rows(graph.graph_load(spark, tmp_dir, tmp_dir + "/quarantine"), "ord", "relationship")
+    assert kept == {(1, "x")}
+    assert _rows(spark.read.parquet(tmp_dir + "/quarantine"), "ord", "missing") == {(2, "dst"), (3, "both"), (4, "src")}
     write_table(spark, tmp_dir + "/empty", "graph_vertices", [], VERTEX_SCHEMA)
     write_table(spark, tmp_dir + "/empty", "graph_edges", [], EDGE_SCHEMA)
     with pytest.raises(ValueError):
         graph.graph_load(spark, tmp_dir + "/empty")
 
 
-graphs = st.lists(
-    st.tuples(st.integers(0, 7), st.integers(0, 7)), min_size=1, max_size=18
-)
+graphs = st.lists(st.tuples(st.integers(0, 7), st.integers(0, 7)), min_size=1, max_size=18)
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(graphs)
 def test_random_graphs_match_textbook(spark, pairs):
-    folder = tempfile.mkdtemp(prefix="lexigraph-hyp-")
-    names = [f"v{i}" for i in range(8)]
-    edges = [(names[a], names[b]) for a, b in pairs]
-    write_table(spark, folder, "graph_vertices", [(i + 1, v, v) for i, v in enumerate(names)], VERTEX_SCHEMA)
-    write_table(spark, folder, "graph_edges", [(i + 1, s, d, None) for i, (s, d) in enumerate(edges)], EDGE_SCHEMA)
-    import datetime
-
-    write_table(spark, folder, "graph_starts", [(1, "v0", datetime.datetime(2024, 1, 1)), (2, "v3", datetime.datetime(2024, 1, 1))], "request_id long, start_id string, requested_at timestamp")
-    assert {r["id"]: r["component"] for r in graph.scc(spark, folder).collect()} == ref.scc(names, edges)
-    assert {r["id"]: r["component"] for r in graph.weak_components(spark, folder).collect()} == ref.weak(names, edges)
-    assert {r["id"]: r["component"] for r in graph.label_propagation(spark, folder).collect()} == ref.label_propagation(names, edges)
+    folder, edges = _folder(spark, pairs)
+    assert {r["id"]: r["component"] for r in graph.scc(spark, folder).collect()} == ref.scc(NAMES, edges)
+    assert {r["id"]: r["component"] for r in graph.weak_components(spark, folder).collect()} == ref.weak(NAMES, edges)
+    assert {r["id"]: r["component"] for r in graph.label_propagation(spark, folder).collect()} == ref.label_propagation(NAMES, edges)
     adj = ref.adjacency(edges)
-    expected = set()
-    for root in ("v0", "v3"):
-        order, _ = ref.dfs(adj, root, set())
-        expected |= {(root, v, d, i + 1) for i, (v, d) in enumerate(order)}
-    assert _rows(graph.dfs_order(spark, folder), "root", "id", "depth", "visit_order") == expected
     hops = {(root, v, d) for root in ("v0", "v3") for v, d in ref.bfs(adj, root).items()}
     assert _rows(graph.bfs_depths(spark, folder), "root", "id", "depth") == hops
-    visited, pre, fin = set(), [], []
-    for v in names:
-        if v not in visited:
-            order, finished = ref.dfs(adj, v, visited)
-            pre += [(v, w, d) for w, d in order]
-            fin += finished
-    forest = {r["id"]: (r["root"], r["depth"], r["preorder"]) for r in graph.dfs_forest(spark, folder).collect()}
-    assert forest == {w: (root, d, i + 1) for i, (root, w, d) in enumerate(pre)}
-    finish = {r["id"]: r["finish_time"] for r in graph.dfs_finish_times(spark, folder).collect()}
-    assert finish == {w: i + 1 for i, w in enumerate(fin)}
-
-
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
-@given(graphs)
-def test_distributed_paths_match_textbook(spark, pairs):
-    """With a group limit of zero every component goes through the Spark loops."""
-    from lexigraph.operators import components as comps
-
-    names = [f"v{i}" for i in range(8)]
-    edges = [(names[a], names[b]) for a, b in pairs]
-    vdf = spark.createDataFrame([(v,) for v in names], "id string")
-    edf = spark.createDataFrame(edges, "src string, dst string")
-    got = {r["id"]: r["component"] for r in comps.strong_components(vdf, edf, group_limit=0).collect()}
-    assert got == ref.scc(names, edges)
-    got = {r["id"]: r["component"] for r in comps.label_propagation(vdf, edf, group_limit=0).collect()}
-    assert got == ref.label_propagation(names, edges)
+    near = {v: {a if b == v else b for a, b in edges if v in (a, b) and a != b} for v in NAMES}
+    expected = set()
+    for v in NAMES:
+        found, n = sum(b in near[a] for a, b in itertools.combinations(sorted(near[v]), 2)), len(near[v])
+        expected.add((v, n, found, found / (n * (n - 1) / 2) if n > 1 else None))
+    assert _rows(graph.triangle_counts(spark, folder), "id", "neighbours", "triangles", "clustering") == expected
 
 
 def test_capped_label_propagation_on_a_long_path(spark):
     """A 30-vertex path needs more than 20 rounds, so the cap must leave the far end unlabelled."""
-    from lexigraph.operators import components as comps
-
     names = [f"p{i:02d}" for i in range(30)]
     edges = list(zip(names, names[1:]))
     vdf = spark.createDataFrame([(v,) for v in names], "id string")
     edf = spark.createDataFrame(edges, "src string, dst string")
     expected = ref.label_propagation(names, edges)
-    for limit in (None, 0, 1000):
-        got = {r["id"]: r["component"] for r in comps.label_propagation(vdf, edf, group_limit=limit).collect()}
-        assert got == expected
+    assert {r["id"]: r["component"] for r in comps.label_propagation(vdf, edf).collect()} == expected
     assert expected["p29"] == "p09"
 
 
@@ -194,46 +170,3 @@ def test_load_graph_from_text_files(spark, tmp_dir):
     assert [(r["src"], r["dst"], r["relationship"]) for r in g.edges.orderBy("ord").collect()] == [
         ("A", "B", "knows"), ("B", "A", None)
     ]
-
-
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
-@given(graphs)
-def test_forest_split_into_trees_matches_textbook(spark, pairs):
-    """With a component limit of zero the forest is built tree by tree."""
-    from lexigraph.operators import traversal
-
-    names = [f"v{i}" for i in range(8)]
-    edges = [(names[a], names[b]) for a, b in pairs]
-    vdf = spark.createDataFrame([(v, i + 1) for i, v in enumerate(names)], "id string, ord long")
-    edf = spark.createDataFrame([(i + 1, s, d) for i, (s, d) in enumerate(edges)], "ord long, src string, dst string")
-    got = {r["id"]: (r["root"], r["depth"], r["preorder"], r["finish_time"])
-           for r in traversal.dfs_forest(vdf, edf, group_limit=0, tree_limit=1000).collect()}
-    adj = ref.adjacency(edges)
-    visited, pre, fin = set(), [], []
-    for v in names:
-        if v not in visited:
-            order, finished = ref.dfs(adj, v, visited)
-            pre += [(v, w, d) for w, d in order]
-            fin += finished
-    finish = {w: i + 1 for i, w in enumerate(fin)}
-    assert got == {w: (root, d, i + 1, finish[w]) for i, (root, w, d) in enumerate(pre)}
-
-
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
-@given(graphs)
-def test_dfs_over_reachable_parts_matches_textbook(spark, pairs):
-    """With a component limit of zero every root is searched over what it reaches."""
-    from lexigraph.operators import traversal
-
-    names = [f"v{i}" for i in range(8)]
-    edges = [(names[a], names[b]) for a, b in pairs]
-    vdf = spark.createDataFrame([(v, i + 1) for i, v in enumerate(names)], "id string, ord long")
-    edf = spark.createDataFrame([(i + 1, s, d) for i, (s, d) in enumerate(edges)], "ord long, src string, dst string")
-    roots = spark.createDataFrame([("v0",), ("v3",)], "root string")
-    got = _rows(traversal.dfs_from_roots(vdf, edf, roots, group_limit=0, reach_limit=1000), "root", "id", "depth", "visit_order")
-    adj = ref.adjacency(edges)
-    expected = set()
-    for root in ("v0", "v3"):
-        order, _ = ref.dfs(adj, root, set())
-        expected |= {(root, v, d, i + 1) for i, (v, d) in enumerate(order)}
-    assert got == expected

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import collections
+import os
 
 import pytest
 
+from lexigraph.operators import pagerank as pr
+from lexigraph.operators.iterate import checkpoint_root
 from lexigraph.plans import links
 from lexigraph.sources.links import read_rank_state, write_rank_state
 from tests.helpers import LINES_SCHEMA, write_table
 
-TEN_PAGES = "1>2,3; 2>3,4; 3>1,4; 4>1,2,3; 5>1,4; 6>1,5; 7>1,5,6; 8>1,5,6,7; 9>5,7,8; 10>5,7,8,9"
-STEP_1 = [0.355417, 0.220833, 0.263333, 0.277500, 0.291667, 0.199583, 0.220833, 0.199583, 0.171250, 0.15]
-STEP_10 = [1.795297, 1.323596, 1.859098, 1.639972, 0.482098, 0.279784, 0.283005, 0.233406, 0.181875, 0.15]
+# Nine pages: a ring with chords, a page that only links out and one that links to itself.
+PAGES = "1>2,5; 2>3; 3>4,1,7; 4>5; 5>6,2; 6>1,4; 7>7,3; 8>1,2,3,4; 9>8"
 
 
 def link_lines(spec: str) -> list[str]:
@@ -75,17 +77,63 @@ def test_edge_parsing_skips_odd_lines(spark, tmp_dir):
     assert counts == {"nodes": 8, "edges": 4, "distinct_edges": 4}
 
 
-def test_ten_page_graph(spark, tmp_dir):
-    folder = folder_with_links(spark, tmp_dir, link_lines(TEN_PAGES))
+def test_ranks_match_brute_force(spark, tmp_dir):
+    lines = link_lines(PAGES)
+    folder = folder_with_links(spark, tmp_dir, lines)
     one = {r["id"]: r["rank"] for r in links.ranks(spark, folder, iterations=1).collect()}
     ten = {r["id"]: r["rank"] for r in links.pagerank(spark, folder).collect()}
-    for i in range(10):
-        assert one[str(i + 1)] == pytest.approx(STEP_1[i], abs=1e-6)
-        assert ten[str(i + 1)] == pytest.approx(STEP_10[i], abs=1e-6)
-    top = links.pagerank_top(spark, folder, k=3).collect()
-    assert [r["id"] for r in top] == ["3", "1", "4"]
-    conv = links.pagerank_converged(spark, folder).collect()
-    assert {r["iterations"] for r in conv} == {53}
+    exact = brute_pagerank(lines)
+    assert one == pytest.approx(brute_pagerank(lines, steps=1)) and ten == pytest.approx(exact)
+    best = sorted(exact, key=lambda v: (-round(exact[v], 6), v))
+    assert [r["id"] for r in links.pagerank_top(spark, folder, k=3).collect()] == best[:3]
+    stats = links.pagerank_stats(spark, folder).first()
+    assert (stats["nodes"], stats["max_id"], stats["min_id"]) == (9, best[0], min(exact, key=lambda v: (round(exact[v], 6), v)))
+    assert stats["mean_rank"] == pytest.approx(sum(exact.values()) / 9)
+    runs = [brute_pagerank(lines, steps=i) for i in range(80)]
+    steps = next(i for i in range(1, 80) if max(abs(runs[i][v] - runs[i - 1][v]) for v in exact) < 1e-4)
+    assert {r["iterations"] for r in links.pagerank_converged(spark, folder).collect()} == {steps}
+
+
+def test_adjacency_and_first_state(spark, tmp_dir):
+    folder = folder_with_links(spark, tmp_dir, ["b a", "b c", "b a", "c c"])
+    lists = {r["id"]: (r["links"], r["out_degree"], r["in_degree"]) for r in links.adjacency_lists(spark, folder).collect()}
+    assert lists == {"a": ([], 0, 1), "b": (["a", "c"], 2, 0), "c": (["c"], 1, 2)}
+    for state in (links.pagerank_init(spark, folder), links.pagerank_preprocess_job(spark, folder, tmp_dir + "/state")):
+        assert {r["id"]: (r["rank"], r["links"]) for r in state.collect()} == {k: (pytest.approx(1 / 3), v[0]) for k, v in lists.items()}
+    assert read_rank_state(spark, tmp_dir + "/state").count() == 3
+
+
+def test_heavy_source_is_split(spark):
+    edges = spark.range(1000).selectExpr("'hub' AS src", "cast(id AS string) AS dst", "0.001D AS w")
+    table, heavy = pr.split_sources(edges.unionByName(spark.createDataFrame([("1", "hub", 1.0)], edges.schema)), together=50)
+    assert [tuple(r) for r in heavy.collect()] == [("hub", 20)]
+    sizes = table.where("src = 'hub'").groupBy("part").count().collect()
+    assert len(sizes) == 20 and max(r["count"] for r in sizes) < 100
+    ranks = spark.createDataFrame([("hub", 1.0), ("1", 0.5)], "src string, rank double")
+    assert table.join(pr.copied(ranks, heavy), ["src", "part"]).selectExpr("sum(rank * w)").first()[0] == pytest.approx(1.5)
+
+
+def test_only_the_result_is_left(spark, tmp_dir):
+    folder = folder_with_links(spark, tmp_dir + "/data", link_lines(PAGES))
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    assert links.pagerank(spark, folder).count() == 9
+    assert len([f for f in set(os.listdir(root)) - before if f.startswith("rank-")]) == 1
+
+
+def test_rank_changes(spark, tmp_dir, capsys):
+    lines = link_lines(PAGES)
+    folder = folder_with_links(spark, tmp_dir, lines)
+    state = ["1\t0.01\t2", "1\t0.02\t", "2\t90\t", "gone\t1E-3\t1", "no tabs", "3\t0\t"]
+    write_table(spark, folder, "rank_lines", [("ranks/p", i + 1, v) for i, v in enumerate(state)], LINES_SCHEMA)
+    got = {r["id"]: (r["old_rank"], r["new_rank"], r["ratio"]) for r in links.rank_change_job(spark, folder).collect()}
+    new = brute_pagerank(lines)
+    old = {"1": 0.02, "2": 90.0, "gone": 0.001, "3": 0.0}
+    assert got.keys() == new.keys() | old.keys()
+    for page, (was, now, ratio) in got.items():
+        assert was == old.get(page) and now == (pytest.approx(new[page]) if page in new else None)
+        assert ratio == (pytest.approx(new[page] / old[page]) if page in new and old.get(page) else None)
+    assert "pages: 2 rose, 1 fell, 6 appeared, 1 vanished" in capsys.readouterr().out
 
 
 def test_lost_mass_and_parallel_edges(spark, tmp_dir):
@@ -98,7 +146,7 @@ def test_lost_mass_and_parallel_edges(spark, tmp_dir):
 
 
 def test_variants_match_brute_force(spark, tmp_dir):
-    lines = link_lines(TEN_PAGES) + ["11\t3\t2.5", "11\t4\t0.5", "12\t3\tnofollow", "3\t13", "13\t13"]
+    lines = link_lines(PAGES) + ["11\t3\t2.5", "11\t4\t0.5", "12\t3\tnofollow", "3\t13"]
     folder = folder_with_links(spark, tmp_dir, lines)
     cases = {
         "dangling": (links.dangling_aware_pagerank, dict(dangling=True)),
@@ -113,7 +161,7 @@ def test_variants_match_brute_force(spark, tmp_dir):
 
 
 def test_fixed_point_is_within_tolerance(spark, tmp_dir):
-    lines = link_lines(TEN_PAGES)
+    lines = link_lines(PAGES)
     folder = folder_with_links(spark, tmp_dir, lines)
     exact = brute_pagerank(lines, steps=400)
     got = {r["id"]: r["rank"] for r in links.pagerank_fixed_point(spark, folder).collect()}
@@ -150,14 +198,14 @@ def test_bad_rank_fails(spark, tmp_dir):
 
 
 def test_jobs_write_snapshots(spark, tmp_dir):
-    folder = folder_with_links(spark, tmp_dir + "/data", link_lines(TEN_PAGES))
+    folder = folder_with_links(spark, tmp_dir + "/data", link_lines(PAGES))
     out = tmp_dir + "/job"
     final = {r["id"]: r["rank"] for r in links.pagerank_job(spark, folder, out).collect()}
-    assert final["1"] == pytest.approx(STEP_10[0], abs=1e-6)
+    assert final["1"] == pytest.approx(brute_pagerank(link_lines(PAGES))["1"])
     saved = {r["id"]: r["rank"] for r in read_rank_state(spark, out + "/final").collect()}
     assert saved == final
     nine = read_rank_state(spark, out + "/iter08")
-    assert nine.count() == 10
+    assert nine.count() == 9
     with pytest.raises(Exception):
         write_rank_state(spark.createDataFrame([("a,b", 1.0, [])], "id string, rank double, links array<string>"), tmp_dir + "/bad")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lexigraph.operators.text import word_counts
 from lexigraph.streaming import jobs, sinks
 from lexigraph.streaming.sources import table_file_stream, text_file_stream
-from lexigraph.streaming.wordcount import windowed_counts
+from lexigraph.streaming.wordcount import running_counts, windowed_counts
 
 SCHEMA = "value string, ts timestamp"
 BASE = datetime.datetime(2024, 3, 4, 0, 0, 0)
@@ -65,8 +65,10 @@ def test_upserts_merge_by_key(spark, tmp_dir):
     for i, batch in enumerate(FILES):
         _stage(spark, incoming, batch, 30 * i)
     sinks.finish(jobs.upserted_counts(table_file_stream(spark, incoming, SCHEMA), out, ckpt, "t_upsert"))
-    merged = sinks.read_upserted(spark, out, ["word"])
-    assert merged.count() == merged.select("word").distinct().count()
+    merged = sinks.latest_snapshot(spark, out)
+    for table in os.listdir(out):  # each table, not only the last, has one row per word
+        kept = spark.read.parquet(f"{out}/{table}")
+        assert kept.count() == kept.select("word").distinct().count()
     assert _as_dict(merged, "word") == _as_dict(word_counts(spark.read.parquet(incoming)), "word")
 
 
@@ -111,3 +113,15 @@ def test_preview_prints_untruncated(spark, capsys):
 
     preview(spark.createDataFrame([("x" * 40,)], "value string"), 1)
     assert "x" * 40 in capsys.readouterr().out
+
+
+def test_console_at_an_interval_stops_and_resumes(spark, tmp_dir):
+    incoming, ckpt, totals = tmp_dir + "/in", tmp_dir + "/ckpt", []
+    for i, word in enumerate(("early", "late")):
+        _stage(spark, incoming, [word], 30 * i)
+        query = sinks.console(running_counts(table_file_stream(spark, incoming, SCHEMA)), "t_console", ckpt, trigger="1 second")
+        query.processAllAvailable()
+        query.stop()
+        done = [p for p in query.recentProgress if p["numInputRows"]]
+        totals.append((done[-1]["batchId"], done[-1]["stateOperators"][0]["numRowsTotal"]))
+    assert totals == [(0, 1), (1, 2)]

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import collections
+import datetime
+import math
 import re
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from lexigraph.functions.text import ascii_whitespace_tokens, normalised_tokens, whitespace_tokens
@@ -116,7 +119,7 @@ def test_text_plan_stays_in_the_jvm(spark, sf001):
     plan = text.word_count(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     scan = text.word_count(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
-    assert "ReadSchema: struct<path:string,line_no:bigint,value:string>" in scan or "value" in scan
+    assert "ReadSchema: struct<value:string>" in scan
 
 
 def test_batch_jobs_write_outputs(spark, tmp_dir):
@@ -182,3 +185,23 @@ def test_read_lines_keeps_file_order_across_splits(spark, tmp_dir):
     assert [int(v.split()[1]) for _, v in big] == list(range(1, 5001))
     assert [n for n, _ in big] == list(range(1, 5001))
     assert sorted((r["line_no"], r["value"]) for r in lines if r["path"].endswith("small.txt")) == [(1, "first"), (2, "second")]
+
+
+def test_search_index(spark, tmp_dir):
+    rows = [("a", 1, "Red fox, red"), ("a", 2, "fox"), ("b", 7, "red"), ("c", 1, None)]
+    write_table(spark, tmp_dir, "corpus_lines", rows, LINES_SCHEMA)
+    index = {(r["word"], r["path"]): tuple(r)[2:] for r in text.search_index_job(spark, tmp_dir, tmp_dir + "/index").collect()}
+    assert index == {
+        ("red", "a"): (2, 1, 2, pytest.approx(2 * math.log(3 / 2))),
+        ("red", "b"): (1, 7, 2, pytest.approx(math.log(3 / 2))),
+        ("fox", "a"): (2, 1, 1, pytest.approx(2 * math.log(3))),
+    }
+
+
+def test_feed_lateness(spark, tmp_dir):
+    at = datetime.datetime(2024, 3, 4, 12)
+    delays = [-30, 0, 59, 60, 3600, None]
+    rows = [(at, None if d is None else at - datetime.timedelta(seconds=d)) for d in delays]
+    write_table(spark, tmp_dir, "feed_lines", rows, "arrived_at timestamp, created_at timestamp")
+    got = sorted(tuple(r) for r in text.feed_lateness(spark, tmp_dir).collect())
+    assert got == [(-1, 1, 4), (0, 2, 2), (1, 1, 1), (60, 1, 0)]

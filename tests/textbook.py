@@ -46,21 +46,6 @@ def weak(vertices, edges):
     return comp
 
 
-def dfs(adj, root, visited):
-    order, finished = [], []
-
-    def visit(v, depth):
-        visited.add(v)
-        order.append((v, depth))
-        for w in adj.get(v, []):
-            if w not in visited:
-                visit(w, depth + 1)
-        finished.append(v)
-
-    visit(root, 0)
-    return order, finished
-
-
 def bfs(adj, root, max_depth=10):
     depth = {root: 0}
     level = [root]

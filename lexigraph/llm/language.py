@@ -9,6 +9,7 @@ the language with the lowest value wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ UNDETERMINED = "und"
 #: Texts are parsed in blocks of so many letters, many blocks at a time; a block's end ends a phrase.
 BLOCK = 256
 #: Characters parsed at a time, which bounds a task's memory.
-SLICE = 1_500_000
+SLICE = 500_000
 #: How far a bit of shorter description counts as evidence; neighbouring phrases aren't independent.
 EVIDENCE = 0.25
 
@@ -68,7 +69,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def parse(texts: pa.Array) -> pa.Array:
-        found = [x for part in _slices(texts.to_pylist()) for x in classify(part, model)]
+        found = [x for part in _slices(t.as_py() for t in texts) for x in classify(part, model)]
         return pa.StructArray.from_arrays(
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"]
         )
@@ -78,8 +79,8 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
     return found.select(*rest, F.col("_parsed.lang").alias("lang_pred"), F.col("_parsed.score").alias("lang_score"))
 
 
-def _slices(texts: list[str | None]):
-    """Cut a list into runs of about ``SLICE`` characters."""
+def _slices(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Cut texts into runs of about ``SLICE`` characters."""
     part, size = [], 0
     for text in texts:
         part.append(text)
@@ -105,7 +106,7 @@ def classify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, f
     return [(names[b], float(s)) if n else (UNDETERMINED, 0.0) for b, s, n in zip(best, score, letters, strict=True)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(model: LanguageModel) -> Parser:
     return Parser([text for _, text in model.samples])
 

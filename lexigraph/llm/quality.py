@@ -27,6 +27,8 @@ WORD_FEATURES = 2048
 SOURCE_FEATURES, LANG_FEATURES = 32, 16
 #: Distinct words whose feature a task remembers.
 REMEMBERED = 100_000
+#: Documents scored at a time, which bounds a task's memory.
+TOGETHER = 256
 
 #: Kinds of bytes: 1 white space, 2 line end, 3 upper case, 4 digit, 5 other ASCII sign, 6 beyond ASCII, 0 lower case.
 _KINDS = np.array(
@@ -182,11 +184,11 @@ def score(df: DataFrame, model: QualityModel) -> DataFrame:
 
     @F.arrow_udf("struct<text: double, page: double, both: double>")
     def rate(text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
-        texts = text.to_pylist()
-        if not texts:
-            return pa.StructArray.from_arrays([pa.array([], pa.float64())] * 3, ["text", "page", "both"])
-        scores = model.scores([word_features(t) for t in texts], page_features(texts, lang.to_pylist(), source.to_pylist()))
-        return pa.StructArray.from_arrays([pa.array(s) for s in scores.T], ["text", "page", "both"])
+        scores = [np.zeros((0, 3))]
+        for at in range(0, len(text), TOGETHER):
+            texts, langs, sources = (column.slice(at, TOGETHER).to_pylist() for column in (text, lang, source))
+            scores.append(model.scores([word_features(t) for t in texts], page_features(texts, langs, sources)))
+        return pa.StructArray.from_arrays([pa.array(s) for s in np.concatenate(scores).T], ["text", "page", "both"])
 
     rest = [F.col(f"`{c}`") for c in df.columns if c not in SCORES]
     rated = df.select(*rest, rate("text", F.col("lang").cast("string"), F.col("source").cast("string")).alias("_rated"))

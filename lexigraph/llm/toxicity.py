@@ -161,8 +161,8 @@ def score(df: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
     def rate(texts: pa.Array) -> pa.Array:
         known = shared.value
         found = []
-        for value in texts.to_pylist():
-            counts = known.vector(value)
+        for value in texts:
+            counts = known.vector(value.as_py())
             if (result := _remembered.get((id(known), counts))) is None:
                 near = known.search(counts)
                 result = known.score(near), [{"id": known.ids[e], "toxic": int(known.labels[e]), "cosine": s} for s, e in near[:3]]

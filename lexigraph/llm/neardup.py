@@ -32,8 +32,8 @@ BITS = 512
 COVER, REACH = 0.15, 0.65
 #: Rows of a bucket, and shingles of a candidate group, that one task takes at a time.
 BUCKET_ROWS, GROUP_SHINGLES = 20_000, 2_000_000
-#: Words whose hash a task remembers.
-REMEMBERED = 100_000
+#: Bytes hashed at a time; a longer word is hashed whole.
+SLICE = 1 << 16
 
 _draw = np.random.default_rng(5)
 _FACTORS = _draw.integers(0, 1 << 31, SAMPLES, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -41,15 +41,37 @@ _SHIFTS = _draw.integers(0, 1 << 32, SAMPLES, np.uint32)[:, None]
 _MIXERS = _draw.integers(0, 1 << 63, max(WORDS, ROWS) + 1, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class _WordHash(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+# A number for each byte, 0 for ASCII white space; capitals have those of small letters.
+_LETTERS = _draw.integers(1, 1 << 63, 256, np.uint64)
+_LETTERS[[9, 10, 11, 12, 13, 32]] = 0
+_LETTERS[65:91] = _LETTERS[97:123]
 
 
-_hashes = _WordHash()
+def _powers(n: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(n, _MIXERS[2])))
+
+
+_POWERS = _powers(SLICE)
+
+
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of each word, from running sums over the bytes, so that no word is handled by itself."""
+    raw, out, begin = np.frombuffer(data, np.uint8), [np.empty(0, np.uint64)], 0
+    while begin < len(raw):
+        end = begin + SLICE
+        while end < len(raw) and _LETTERS[raw[end]]:  # a slice ends with a word
+            more = np.flatnonzero(_LETTERS[raw[end : end + SLICE]] == 0)
+            end += int(more[0]) if len(more) else SLICE
+        letters = _LETTERS[raw[begin:end]]
+        edges = np.flatnonzero(np.diff(letters != 0, prepend=False, append=False))
+        powers = _POWERS if len(letters) <= SLICE else _powers(len(letters))
+        sums = np.append(np.uint64(0), np.cumsum(letters * powers[: len(letters)]))
+        # The last factor makes up for the word's place.
+        out.append((sums[edges[1::2]] - sums[edges[::2]]) * _POWERS[SLICE - edges[::2]])
+        begin = end
+    found = np.concatenate(out)
+    found = (found ^ (found >> np.uint64(32))) * _MIXERS[3]
+    return found ^ (found >> np.uint64(29))
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -58,12 +80,11 @@ def shingles(text: str | None) -> np.ndarray:
     Words are runs without ASCII white space, A to Z in lower case.  A text of fewer than five words
     is one shingle; one without words has none.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashed = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    width = min(WORDS, len(words))
-    mixed = np.full(len(words) - width + 1, width, np.uint64)
+    hashed = word_hashes((text or "").encode("utf-8", "surrogatepass"))
+    if not len(hashed):
+        return hashed
+    width = min(WORDS, len(hashed))
+    mixed = np.full(len(hashed) - width + 1, width, np.uint64)
     for i in range(width):
         mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIXERS[0] + hashed[i : i + len(mixed)]
     mixed ^= mixed >> np.uint64(32)

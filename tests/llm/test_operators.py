@@ -131,6 +131,13 @@ def test_near_duplicates(spark, monkeypatch, rows_together):
     assert all(r["kept"] == (k == r["component_id"]) for k, r in found.items())
 
 
+def test_word_hashes_tell_words_apart():
+    long = "y" * (2 * neardup.SLICE - 3)
+    text = " ".join(["Ab", long, "ab\tba", *words(4, 40_000), long, "é É \x1c \x85", long + "y", "ba"]) + "\r\n"
+    found, split = neardup.word_hashes(text.encode()), text.encode().lower().split()
+    assert len(found) == len(split) and len(set(zip(found.tolist(), split))) == len(set(split)) == len(set(found.tolist()))
+
+
 def test_sketches_estimate_distance():
     for shared in (1000, 900, 800):
         a, b = np.arange(1000), np.arange(1000 - shared, 2000 - shared)

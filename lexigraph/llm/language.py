@@ -128,7 +128,8 @@ class Parser:
             roots.append(base << 1)
             tables.append(self._table(self.encode([text])[0].tolist(), base))
             base += tables[-1].size
-        self.table, self.roots = np.concatenate(tables), np.array(roots, np.int64)
+        kind = np.int32 if base < 1 << 30 else np.int64  # a worker keeps the table for its whole life
+        self.table, self.roots = np.concatenate(tables, dtype=kind), np.array(roots, kind)
         self.bits = np.log2([max(2, len(text)) for text in samples])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,15 @@
 """Licence notices found by conditional compression.
 
 A block of text near a licensing word is compressed with each notice's wording as a dictionary.  The
-better a notice explains the block, the smaller the result; the notices that save most are then
-compared with the block word by word, and one is reported if few words differ.
+better a notice explains the block, the smaller the result; every notice that makes it smaller is then
+compared with the block word by word, and is reported if few words differ.  Where two overlap, the one
+that agrees in more words stays.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -35,8 +37,8 @@ NOTICES = (
 )
 #: A block is looked at if it holds one of these, in lower case.
 CUES = ("licen", "copyright", "permission is", "permitted provided")
-#: Notices compared word by word for each block, and the greatest share of a notice's words that may differ.
-COMPARED, DIFFERENT = 4, 0.2
+#: The greatest share of a notice's words that may differ.
+DIFFERENT = 0.2
 #: Characters before and after a cue that make up its block.
 REACH = 240
 
@@ -64,28 +66,34 @@ def find(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICES) -> li
         return []
     if len(lowered) != len(text):  # a few letters grow in lower case; then places are kept by leaving them as they are
         lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    plain, found = zstandard.ZstdCompressor(level=6, write_content_size=False), []
+    plain, passed = zstandard.ZstdCompressor(level=6, write_content_size=False), {}
     for cue in _cue.finditer(lowered):
         begin, end = max(0, cue.start() - REACH), cue.end() + REACH
         begin = max(begin, lowered.rfind("\n", begin, cue.start()) + 1)
         words = [m for m in _word.finditer(lowered, begin, min(end, len(lowered)))]
+        present = {w[0] for w in words}
         block = lowered[begin:end].encode("utf-8", "surrogatepass")
         size = len(plain.compress(block))
-        ranked = sorted(((1 - len(packer.compress(block)) / size, i) for i, (*_, packer) in enumerate(_templates(notices))), reverse=True)
-        best = None
-        for saving, i in ranked[:COMPARED]:
-            name, wording, _ = _templates(notices)[i]
-            for first in [j for j, w in enumerate(words) if w[0] in wording[:3]]:
+        for i, (name, wording, packer) in enumerate(_templates(notices)):
+            allowed = int(DIFFERENT * len(wording))
+            if sum(w not in present for w in wording) > allowed or (saving := 1 - len(packer.compress(block)) / size) <= 0:
+                continue
+            for first in [j for j, w in enumerate(words) if w[0] in wording[: allowed + 1]]:
                 near = [w[0] for w in words[first : first + len(wording)]]
                 changes = [(tag, wording[a:b], near[c:d]) for tag, a, b, c, d in SequenceMatcher(None, wording, near, autojunk=False).get_opcodes() if tag != "equal"]
                 if changes and not changes[-1][1] and changes[-1][0] == "insert":
                     near = near[: -len(changes.pop()[2])]
                 wrong = sum(max(len(a), len(b)) for _, a, b in changes)
-                if near and wrong <= DIFFERENT * len(wording) and (best is None or (wrong, -saving) < best[0]):
+                if near and wrong <= allowed:
                     told = [f"-{w}" for _, a, _ in changes for w in a] + [f"+{w}" for *_, b in changes for w in b]
-                    best = (wrong, -saving), {"license": name, "start": words[first].start(), "end": words[first + len(near) - 1].end(), "saving": saving, "differences": told}
-        if best and (not found or best[1]["start"] >= found[-1]["end"]):
-            found.append(best[1])
+                    notice = {"license": name, "start": words[first].start(), "end": words[first + len(near) - 1].end(), "saving": saving, "differences": told}
+                    rank = len(wording) - sum(len(a) for _, a, _ in changes) - wrong, saving
+                    passed[i, notice["start"]] = max(passed.get((i, notice["start"]), (rank, notice)), (rank, notice), key=lambda p: p[0])
+    found: list[dict] = []
+    for _, notice in sorted(passed.values(), key=lambda p: p[0], reverse=True):
+        at = bisect(found, notice["start"], key=lambda n: n["start"])
+        if (at == 0 or found[at - 1]["end"] <= notice["start"]) and (at == len(found) or notice["end"] <= found[at]["start"]):
+            found.insert(at, notice)
     return found
 
 

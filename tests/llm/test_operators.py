@@ -213,6 +213,15 @@ def test_licenses(spark):
         assert [f["license"] for f in licenses.find(f"Before.\n{wording}\nAfter.")][:1] == [name]
 
 
+def test_neighbouring_licenses_are_all_found():
+    """Made-up texts with several notices closer together than a block is long."""
+    mit, gpl = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
+    assert [(f["license"], f["differences"]) for f in licenses.find(f"{mit}\n{gpl}")] == [("MIT", []), ("GPL-3.0", [])]
+    assert [f["start"] for f in licenses.find(f"{mit} {mit} {mit}")] == [0, 32, 64]
+    several = [(name, w) for name, w in licenses.NOTICES if len(w) < 90]
+    assert [f["license"] for f in licenses.find(" ".join(w for _, w in several))] == [name for name, _ in several]
+
+
 def test_mix(spark):
     rows = [(i, " ".join(words(i, 40 + i % 90)), None, [None, "a", "b", "b", "b", "c"][i % 6]) for i in range(600)]
     sized = mixing.sizes(docs(spark, rows + [(1000 + i, t) for i, t in enumerate(odd_texts()[:5])]))

@@ -69,7 +69,6 @@ def find(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICES) -> li
     plain, passed = zstandard.ZstdCompressor(level=6, write_content_size=False), {}
     for cue in _cue.finditer(lowered):
         begin, end = max(0, cue.start() - REACH), cue.end() + REACH
-        begin = max(begin, lowered.rfind("\n", begin, cue.start()) + 1)
         words = [m for m in _word.finditer(lowered, begin, min(end, len(lowered)))]
         present = {w[0] for w in words}
         block = lowered[begin:end].encode("utf-8", "surrogatepass")

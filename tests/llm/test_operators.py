@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -222,6 +223,13 @@ def test_neighbouring_licenses_are_all_found():
     assert [f["license"] for f in licenses.find(" ".join(w for _, w in several))] == [name for name, _ in several]
 
 
+def test_wrapped_licenses_are_found():
+    for name, wording in licenses.NOTICES:
+        for mark in ("", "# ", " * "):
+            text = "Before.\n" + textwrap.fill(wording, 70, initial_indent=mark, subsequent_indent=mark) + "\nAfter."
+            assert [(f["license"], f["differences"]) for f in licenses.find(text)] == [(name, [])]
+
+
 def test_mix(spark):
     rows = [(i, " ".join(words(i, 40 + i % 90)), None, [None, "a", "b", "b", "b", "c"][i % 6]) for i in range(600)]
     sized = mixing.sizes(docs(spark, rows + [(1000 + i, t) for i, t in enumerate(odd_texts()[:5])]))

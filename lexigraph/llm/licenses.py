@@ -18,6 +18,23 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_GNU = (
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+#: Begins after the subject, which is "This program", "This library" or the work's name.
+_FREE = "is free software: you can redistribute it and/or modify it under the terms of the GNU {0}"
+#: A short sentence, then the published notice: for later versions too, and in two forms for one version only.
+_GNU_WORDINGS = (
+    "This work is licensed under the GNU {0}, version {1}.",
+    _FREE + " as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.",
+    _FREE + " as published by the Free Software Foundation, version {1} of the License.",
+    _FREE + " version {1} as published by the Free Software Foundation.",
+)
 #: Usual wordings of licence notices by SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -28,12 +45,10 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *((name, wording.format(*rest)) for name, *rest in _GNU for wording in _GNU_WORDINGS),
 )
 #: A block is looked at if it holds one of these, in lower case.
 CUES = ("licen", "copyright", "permission is", "permitted provided")

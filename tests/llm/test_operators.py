@@ -230,6 +230,28 @@ def test_wrapped_licenses_are_found():
             assert [(f["license"], f["differences"]) for f in licenses.find(text)] == [(name, [])]
 
 
+@pytest.mark.parametrize(
+    ("name", "thing", "license", "version"),
+    [("GPL-2.0", "program", "", "2"), ("GPL-3.0", "program", "", "3"), ("LGPL-2.1", "library", "Lesser ", "2.1"), ("LGPL-3.0", "library", "Lesser ", "3"), ("AGPL-3.0", "program", "Affero ", "3")],
+)
+def test_published_gnu_notices_are_found(name, thing, license, version):
+    text = f"""
+ * Example is part of a larger work, made up for this test.
+ *
+ * This {thing} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {license}General Public
+ * License as published by the Free Software Foundation; either
+ * version {version} of the License, or (at your option) any later version.
+ *
+ * This {thing} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {license}General Public License for more details.
+"""
+    (found,) = licenses.find(text)
+    assert found["license"] == name and text[found["start"] : found["end"]].endswith("any later version")
+
+
 def test_mix(spark):
     rows = [(i, " ".join(words(i, 40 + i % 90)), None, [None, "a", "b", "b", "b", "c"][i % 6]) for i in range(600)]
     sized = mixing.sizes(docs(spark, rows + [(1000 + i, t) for i, t in enumerate(odd_texts()[:5])]))

@@ -1,17 +1,20 @@
 """Toxicity scores from the nearest labelled documents.
 
-Documents are compared by the cosine of TF-IDF vectors over the words that separate toxic from other
-examples.  An inverted index holds the examples in blocks and, for each word and block, the greatest
-weight; blocks whose bound can't beat the neighbours found so far are skipped, so the search is
-exact.  Neighbours vote, near ones more, and the vote is calibrated to a probability.
+Documents are compared by the cosine of TF-IDF vectors over all words of the examples.  A word also
+weighs more the better it separates toxic from other examples; with IDF alone, the many rare words of
+any long text outweigh the few that make it toxic.  An inverted index finds the examples that share a
+word; the commonest words, which nearly all examples share, are compared by a matrix product of many
+texts at a time.  The search is exact.  Neighbours vote, near ones more, and the vote is calibrated to a
+probability.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from heapq import heappushpop, nsmallest
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,65 +24,67 @@ from pyspark.sql import functions as F
 from lexigraph.llm.logistic import Linear, calibrate
 from lexigraph.llm.sampling import rows_per_label
 
-#: Examples in a block of the index.
-BLOCK = 64
-#: A word is kept if at least so many examples hold it, if one class holds it so many times as often as
-#: the other, and if its G statistic is as high, which chance rarely gives.
-LEAST_EXAMPLES, LEAST_RATIO, LEAST_G = 4, 4.0, 16.0
-#: Searches whose result a task remembers; few documents hold more than a handful of kept words.
-REMEMBERED = 100_000
+#: So many of the commonest words are kept as a table instead of postings, and compared for so many texts at a time.
+COMMON, TOGETHER = 256, 64
 
 _word = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as a block-max inverted index.
+    """Labelled examples as an inverted index.
 
-    ``postings[t]`` maps a block to the examples of that block which hold term ``t`` and their
-    weights; ``most[t]`` has the greatest weight for each block.
+    Terms are numbered from the commonest on.  The first ones are columns of ``common``, which has a
+    row for each example; term ``t`` of the others has the postings ``postings[t]`` to ``postings[t + 1]``
+    of ``examples`` and ``held``, the examples with it and their weights.
     """
 
     terms: dict[str, int]
-    idf: np.ndarray
+    worth: np.ndarray
     ids: list[int]
     labels: np.ndarray
-    postings: list[dict[int, tuple[np.ndarray, np.ndarray]]]
-    most: np.ndarray
+    common: np.ndarray
+    postings: np.ndarray
+    examples: np.ndarray
+    held: np.ndarray
     neighbours: int
     prior: float
     scale: Linear = field(default_factory=lambda: Linear(np.zeros(1), 0.0))
     without: float = 0.5
 
     def vector(self, text: str | None) -> tuple[tuple[int, int], ...]:
-        """The kept words of a text with their counts."""
-        found = Counter(map(self.terms.get, _word.findall((text or "").lower())))
-        found.pop(None, None)
-        return tuple(sorted(found.items()))
+        """The examples' words in a text with their counts."""
+        found = Counter(_word.findall((text or "").lower()))
+        return tuple(sorted((t, n) for word, n in found.items() if (t := self.terms.get(word)) is not None))
 
     def weights(self, counts: tuple[tuple[int, int], ...]) -> np.ndarray:
         """TF-IDF weights of length one."""
-        w = np.array([(1 + np.log(n)) * self.idf[t] for t, n in counts])
-        return w / np.linalg.norm(w)
+        return _weights(np.array(counts), self.worth)
 
     def search(self, counts: tuple[tuple[int, int], ...], but: int = -1) -> list[tuple[float, int]]:
         """The nearest examples as (cosine, position), nearest first, ties to the earlier one; ``but`` is left out."""
-        if not counts:
-            return []
-        weights = self.weights(counts)
-        bound = weights @ self.most[[t for t, _ in counts]]
-        best: list[tuple[float, int]] = [(0.0, 0)] * self.neighbours
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or bound[block] < best[0][0] - 1e-6:
-                break
-            sums = np.zeros(BLOCK)
-            for (t, _), w in zip(counts, weights, strict=True):
-                if (part := self.postings[t].get(int(block))) is not None:
-                    sums[part[0]] += w * part[1]
-            for at in np.flatnonzero(sums > 0):
-                if (example := int(block) * BLOCK + int(at)) != but:
-                    heappushpop(best, (round(float(sums[at]), 9), -example))
-        return [(-s, e) for s, e in nsmallest(self.neighbours, ((-s, -e) for s, e in best if s > 0))]
+        return next(self.search_all([counts], [but]))
+
+    def search_all(self, vectors: list[tuple[tuple[int, int], ...]], but: Iterable[int] = repeat(-1)) -> Iterator[list[tuple[float, int]]]:
+        """The result of ``search`` for each vector."""
+        but, wide = iter(but), self.common.shape[1]
+        for start in range(0, len(vectors), TOGETHER):
+            part = [np.array(v, np.int64).reshape(-1, 2) for v in vectors[start : start + TOGETHER]]
+            weights = [_weights(pairs, self.worth) for pairs in part]
+            rare = [int(np.searchsorted(pairs[:, 0], wide)) for pairs in part]
+            table = np.zeros((len(part), wide))
+            for row, pairs, w, n in zip(table, part, weights, rare, strict=True):
+                row[pairs[:n, 0]] = w[:n]
+            for sums, pairs, w, n in zip(table @ self.common.T, part, weights, rare, strict=True):
+                found, owner = _spans(self.postings, pairs[n:, 0])
+                sums += np.bincount(self.examples[found], w[n:][owner] * self.held[found], len(sums))
+                if (left_out := next(but)) >= 0:
+                    sums[left_out] = 0
+                least = np.partition(sums, -self.neighbours)[-self.neighbours] if len(sums) > self.neighbours else 0
+                near = np.flatnonzero((sums > 0) & (sums >= least - 1e-6))
+                cosines = np.round(sums[near], 9)
+                best = np.lexsort((near, -cosines))[: self.neighbours]
+                yield [(float(cosines[i]), int(near[i])) for i in best if cosines[i] > 0]
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Log-odds of the neighbours' votes, each weighing more the smaller its distance, and of the prior as one faint vote."""
@@ -93,6 +98,25 @@ class ExampleIndex:
         return float(1 / (1 + np.exp(-np.clip(self.scale.odds(np.array([self.vote(near)])), -30, 30))))
 
 
+def _weights(pairs: np.ndarray, worth: np.ndarray) -> np.ndarray:
+    w = (1 + np.log(pairs[:, 1])) * worth[pairs[:, 0]]
+    return w / (np.linalg.norm(w) or 1)
+
+
+def _spans(starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from ``starts[i]`` to ``starts[i + 1]`` for each i of ``at``, and which of ``at`` each belongs to."""
+    first, size = starts[at], starts[at + 1] - starts[at]
+    owner = np.repeat(np.arange(len(at)), size)
+    return np.arange(len(owner)) + (first - np.cumsum(size) + size)[owner], owner
+
+
+def separation(toxic: np.ndarray, other: np.ndarray, all_toxic: float, all_other: float) -> np.ndarray:
+    """The G statistic of words held by so many toxic and other examples: 0 if both classes hold a word equally often."""
+    total, held = all_toxic + all_other, toxic + other
+    cells = [(toxic, all_toxic, held), (other, all_other, held), (all_toxic - toxic, all_toxic, total - held), (all_other - other, all_other, total - held)]
+    return np.maximum(0, 2 * sum(n * np.log(np.where(n > 0, n * total, 1) / np.where(n > 0, row * column, 1)) for n, row, column in cells))
+
+
 def build_index(examples: list[tuple[int, str | None, int]], prior: float, neighbours: int = 15) -> ExampleIndex:
     """Index (id, text, label) examples and calibrate their votes, each example judged by the others.
 
@@ -104,33 +128,22 @@ def build_index(examples: list[tuple[int, str | None, int]], prior: float, neigh
     for bag, label in zip(bags, labels, strict=True):
         held[int(label)].update(bag.keys())
     toxic, other = labels.sum(), len(labels) - labels.sum()
-    kept = []
-    for word in sorted(held[0].keys() | held[1].keys()):
-        a, b = held[1][word], held[0][word]
-        if a + b < LEAST_EXAMPLES or not toxic or not other:
-            continue
-        ratio = (a + 0.5) / (toxic + 1) / ((b + 0.5) / (other + 1))
-        if max(ratio, 1 / ratio) >= LEAST_RATIO:
-            cells = [(a, toxic, a + b), (b, other, a + b), (toxic - a, toxic, len(labels) - a - b), (other - b, other, len(labels) - a - b)]
-            if 2 * sum(n * np.log(n * len(labels) / (row * column)) for n, row, column in cells if n) >= LEAST_G:
-                kept.append(word)
-    terms = {word: t for t, word in enumerate(kept)}
-    idf = np.log((len(labels) + 1) / np.array([held[0][w] + held[1][w] for w in kept] or [1]))
-    vectors = [tuple(sorted((terms[w], n) for w, n in bag.items() if w in terms)) for bag in bags]
-    # Examples with the same leading word share blocks, which keeps the blocks' bounds tight.
-    order = sorted(range(len(examples)), key=lambda i: (max(((idf[t], t) for t, _ in vectors[i]), default=(0, -1)), examples[i][0]))
-    index = ExampleIndex(terms, idf, [examples[i][0] for i in order], labels[order], [{} for _ in kept], np.zeros((len(kept), -(-len(order) // BLOCK))), neighbours, prior)
-    gathered: dict[tuple[int, int], list[tuple[int, float]]] = {}
-    for at, i in enumerate(order):
-        if vectors[i]:
-            for (t, _), w in zip(vectors[i], index.weights(vectors[i]), strict=True):
-                gathered.setdefault((t, at // BLOCK), []).append((at % BLOCK, w))
-    for (t, block), part in gathered.items():
-        index.postings[t][block] = (np.array([p for p, _ in part]), np.array([w for _, w in part]))
-        index.most[t, block] = max(w for _, w in part)
+    terms = {word: t for t, word in enumerate(sorted(held[0].keys() | held[1].keys(), key=lambda w: (-held[0][w] - held[1][w], w)))}
+    a, b = (np.array([held[label][w] for w in terms], np.float64) for label in (1, 0))
+    worth = np.log((len(labels) + 1) / np.maximum(1, a + b)) * (1 + separation(a, b, toxic, other))
+    vectors = [tuple(sorted((terms[w], n) for w, n in bag.items())) for bag in bags]
+    pairs = [np.array(v, np.int64).reshape(-1, 2) for v in vectors]
+    term = np.concatenate([p[:, 0] for p in pairs] or [np.zeros(0, np.int64)])
+    at = np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
+    weight = np.concatenate([_weights(p, worth) for p in pairs if len(p)] or [np.zeros(0)])
+    common, first = np.zeros((len(pairs), min(COMMON, len(terms)))), term < COMMON
+    common[at[first], term[first]] = weight[first]
+    by_term = np.argsort(term, kind="stable")
+    postings = np.searchsorted(term[by_term], np.arange(len(terms) + 1))
+    index = ExampleIndex(terms, worth, [key for key, *_ in examples], labels, common, postings, at[by_term], weight[by_term], neighbours, prior)
     rate = max(1e-3, min(1 - 1e-3, toxic / max(1, len(labels))))
     share = np.where(index.labels > 0.5, prior / rate, (1 - prior) / (1 - rate))
-    found = [index.search(vectors[i], at) for at, i in enumerate(order)]
+    found = list(index.search_all(vectors, range(len(vectors))))
     voted = np.array([bool(near) for near in found], bool)
     if voted.any():
         votes = np.array([[index.vote(near)] for near in found if near])
@@ -161,15 +174,9 @@ def score(df: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
     def rate(texts: pa.Array) -> pa.Array:
         known = shared.value
         found = []
-        for value in texts:
-            counts = known.vector(value.as_py())
-            if (result := _remembered.get((id(known), counts))) is None:
-                near = known.search(counts)
-                result = known.score(near), [{"id": known.ids[e], "toxic": int(known.labels[e]), "cosine": s} for s, e in near[:3]]
-                if len(_remembered) >= REMEMBERED:
-                    _remembered.clear()
-                _remembered[id(known), counts] = result
-            found.append(result)
+        for start in range(0, len(texts), TOGETHER):
+            for near in known.search_all([known.vector(t.as_py()) for t in texts[start : start + TOGETHER]]):
+                found.append((known.score(near), [{"id": known.ids[e], "toxic": int(known.labels[e]), "cosine": s} for s, e in near[:3]]))
         return pa.StructArray.from_arrays(
             [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], evidence)], ["score", "evidence"]
         )
@@ -177,6 +184,3 @@ def score(df: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
     rest = [F.col(f"`{c}`") for c in df.columns if c not in ("toxicity", "evidence")]
     rated = df.select(*rest, rate(F.col(text)).alias("_rated"))
     return rated.select(*rest, F.col("_rated.score").alias("toxicity"), F.col("_rated.evidence").alias("evidence"))
-
-
-_remembered: dict = {}

@@ -98,6 +98,16 @@ def test_nearest_examples_are_exact():
         assert [e for _, e in index.search(vectors[at], at)] == [e for _, e in best]
 
 
+def test_rare_toxic_words_count():
+    """Two toxic examples hold a word that no other example has, and not the usual toxic one."""
+    examples = [(i, " ".join([*words(i, 50), *(["gadzooks"] if i in (1, 3) else ["zounds"] if i % 2 else [])]), i % 2) for i in range(200)]
+    index = toxicity.build_index(examples, 0.5)
+    near = index.search(index.vector("Gadzooks, said the unheard-of"))
+    assert sorted(index.ids[e] for _, e in near) == [1, 3]
+    assert index.score(near) > index.score(index.search(index.vector(" ".join(words(999, 50)))))
+    assert set(index.terms) == {w for _, text, _ in examples for w in text.split()}
+
+
 def brute_groups(rows):
     sets = {}
     for key, text in rows:

@@ -106,12 +106,13 @@ def mix(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1
     """The mix as pieces of documents: ``slot``, ``source``, the key, ``epoch``, ``start`` and ``length``.
 
     ``sized`` has the columns of ``sizes``.  ``start`` and ``length`` count the document's
-    words; ``epoch`` tells a document's repetitions apart.  Documents without words have no piece.
+    words; ``epoch`` tells a document's repetitions apart.  Documents without words have no piece, but
+    their sources keep their place in the order of the weights.
     The same rows give the same mix.  One row per source passes through Spark's driver.
     """
     spark = sized.sparkSession
-    docs = sized.select(F.col(key).alias("_key"), "source", "size").filter("size > 0")
-    totals = docs.groupBy("source").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("docs")).collect()
+    docs = sized.select(F.col(key).alias("_key"), "source", "size")
+    totals = docs.groupBy("source").agg(F.sum("size").alias("n"), F.count_if(F.col("size") > 0).alias("docs")).collect()
     words = {r["source"]: r["n"] for r in totals}
     goal = {s: int(t + 1e-6) for s, t in targets(words, weights, share, most).items()}
     runs = {r["source"]: max(-(-r["n"] // RUN_WORDS), -(-r["docs"] // RUN_DOCUMENTS)) for r in totals}
@@ -120,7 +121,7 @@ def mix(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1
 
     draw = F.pmod(F.xxhash64("_key", F.lit(seed)), F.lit(1 << 40))
     laid = (
-        docs.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
+        docs.filter("size > 0").join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("draw", draw)
         .withColumn("run", F.floor(F.col("draw") * F.col("runs") / F.lit(1 << 40)))
     )

@@ -286,6 +286,13 @@ def test_mix(spark):
     assert mixing.targets({"a": 100, "b": 10, None: 0}) == {"a": 145.0, "b": 20.0, None: 0.0}
 
 
+def test_sources_without_words_keep_their_weight(spark):
+    rows = [(i, s, n) for i, (s, n) in enumerate([("a", 0), ("b", 100), ("c", 100), ("d", 100)])]
+    pieces = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    taken = {s: sum(p["length"] for p in pieces if p["source"] == s) for s in "abcd"}
+    assert taken == {s: int(t + 1e-6) for s, t in mixing.targets({s: n for _, s, n in rows}).items()} and taken["d"] == 200
+
+
 def test_points_are_counted():
     points = mixing._points(np.arange(1000, dtype=np.uint64)).astype(object)
     for count, bound in itertools.product((0, 1, 5, 333, 1000), (0, 1, 1 << 40, 3 << 45, 1 << 48)):

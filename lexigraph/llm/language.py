@@ -9,6 +9,7 @@ the language with the lowest value wins.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -119,9 +120,9 @@ class Parser:
     """
 
     def __init__(self, samples: list[str]):
-        letters = sorted({c for text in samples for c in text.lower() if c.isalpha() and ord(c) < 0x10000})
+        letters = sorted({c for text in samples for c in text.lower() if c.isalpha()})
         self.width = len(letters) + 3
-        self.codes = np.array([_OTHER if chr(c).isalpha() else _SPACE for c in range(0x10001)], np.int32)
+        self.codes = np.array([_OTHER if chr(c).isalpha() else _SPACE for c in range(sys.maxunicode + 1)], np.int32)
         self.codes[[ord(c) for c in letters]] = np.arange(3, self.width)
         tables, base, roots = [], 0, []
         for text in samples:
@@ -136,7 +137,7 @@ class Parser:
         """Letter codes of all texts in a row, runs of anything else as one space, and each text's length."""
         lowered = [(t or "").lower() for t in texts]
         raw = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = self.codes[np.minimum(raw, 0x10000)]
+        codes = self.codes[raw]
         ends = np.cumsum([len(t) for t in lowered])
         keep = codes != _SPACE
         keep[1:] |= codes[:-1] != _SPACE

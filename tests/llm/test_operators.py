@@ -46,6 +46,14 @@ def test_language(spark):
     assert {r["lang_pred"] for r in language.identify(docs(spark, rows), unlabelled).collect()} == {"und"}
 
 
+def test_letters_beyond_the_basic_plane():
+    """Emoji aren't letters there; Gothic letters are."""
+    gothic = "".join(chr(0x10330 + i % 17) for i in range(60))
+    model = language.LanguageModel((("got", gothic), ("low", " ".join(words(1, 60)))))
+    found = [lang for lang, _ in language.classify(["\U0001f600\U0001f680", "\U0001f600 12", gothic[5:40], "abc \U0001f600"], model)]
+    assert found == ["und", "und", "got", "low"]
+
+
 def test_phrases_are_longest_matches():
     sample, text = " ".join(words(3, 80, "abc")), "".join(words(4, 40, "abc"))[: language.BLOCK]
     at, phrases = 0, 0

@@ -43,8 +43,10 @@ class LanguageModel:
 def fit(labelled: DataFrame, text: str, lang: str, key: str, documents: int = 200, characters: int = 16_000) -> LanguageModel:
     """Gather sample text for each language of ``labelled``.
 
-    At most ``documents`` rows per language are fetched, and the sample of a language is cut at
-    ``characters``.  Rows whose text or language is null are left out.
+    At most ``documents`` rows per language are fetched, the first eighth of ``characters`` of each.
+    All of them count: a language's sample of ``characters`` takes an equal share from the beginning of
+    each text, and more from long ones where others are shorter.  Rows whose text or language is null are
+    left out.
     """
     rows = rows_per_label(labelled.select(key, lang).filter(F.col(text).isNotNull()), lang, key, documents)
     wanted = rows.select(F.col(key).alias("_key")).distinct()
@@ -54,13 +56,25 @@ def fit(labelled: DataFrame, text: str, lang: str, key: str, documents: int = 20
         .select(F.col(lang).alias("lang"), F.xxhash64(key).alias("draw"), F.left(text, F.lit(characters // 8)).alias("text"))
         .collect()
     )
-    samples: dict[str, str] = {}
+    texts: dict[str, list[str]] = {}
     for row in sorted(found, key=lambda r: (r.lang, r.draw, r.text)):
-        if len(samples.get(row.lang, "")) < characters:
-            samples[row.lang] = f"{samples.get(row.lang, '')} {row.text}"[:characters]
+        texts.setdefault(row.lang, []).append(row.text)
+    samples = {k: sample(v, characters) for k, v in texts.items()}
     return LanguageModel(tuple(sorted((k, v) for k, v in samples.items() if any(map(str.isalpha, v)))))
 
 
+def sample(texts: list[str], characters: int) -> str:
+    """The beginnings of all texts, cut at one length so that they and the spaces before them fit ``characters``."""
+    left, share = characters, 0
+    for i, size in enumerate(sorted(len(t) + 1 for t in texts)):
+        share = left // (len(texts) - i)
+        if size > share:
+            break
+        left -= size
+        share = size
+    return "".join(f" {t}"[:share] for t in texts)
+
+
 def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (0 to 1) to every row.
 

@@ -46,6 +46,12 @@ def test_language(spark):
     assert {r["lang_pred"] for r in language.identify(docs(spark, rows), unlabelled).collect()} == {"und"}
 
 
+def test_samples_take_from_every_text():
+    texts = ["a" * 500, "b" * 9, "c" * 500, "d" * 500]
+    assert language.sample(texts, 310) == " " + "a" * 99 + " " + "b" * 9 + " " + "c" * 99 + " " + "d" * 99
+    assert language.sample(texts, 10_000) == "".join(f" {t}" for t in texts) and language.sample([], 10) == ""
+
+
 def test_letters_beyond_the_basic_plane():
     """Emoji aren't letters there; Gothic letters are."""
     gothic = "".join(chr(0x10330 + i % 17) for i in range(60))

@@ -7,11 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import language, licenses, mixing, neardup, packing, quality, search, toxicity, warc
+from lexigraph.llm import exactdup, infill, language, licenses, mixing, neardup, packing, quality, search, toxicity, warc
 from lexigraph.llm.sampling import in_fold
 from lexigraph.operators.iterate import scratch_path
 from lexigraph.sources.tables import read_table
 
+# DuckDB statement of the groups of equal texts over a ``documents`` view, A to Z in either case.
+EXACT_COPIES_SQL = r"""
+WITH lowered AS (
+  SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+), grouped AS (
+  SELECT doc_id, max(doc_id) OVER (PARTITION BY text) AS keep_id, count(*) OVER (PARTITION BY text) AS group_size, sha256(text) AS text_sha256
+  FROM lowered
+)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, text_sha256 FROM grouped
+"""
+
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from labelled documents outside the held-out quarter."""
@@ -90,3 +101,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its place and how its wording departs from the template."""
     return licenses.scan(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of equal texts, the letters A to Z in either case, and whether it stays."""
+    return exactdup.exact_duplicates(read_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange documents for filling in the middle; digests of the output and of the text rebuilt from it."""
+    made = infill.rearrange(read_table(spark, folder, "documents").select("doc_id", "text"))
+    output, restored = F.sha2("output", 256), F.sha2(infill.restore("output", "form"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", output.alias("output_sha256"), restored.alias("restored_sha256"))

@@ -10,7 +10,7 @@ exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexigraph.operators import components as comps
@@ -19,6 +19,7 @@ from lexigraph.operators.graph import degrees as vertex_degrees
 from lexigraph.operators.graph import out_neighbours as neighbours_of
 from lexigraph.operators.graph import size_summary, transpose, triangles
 from lexigraph.operators.iterate import materialize, number_rows, scratch_path
+from lexigraph.operators.layers import longest_paths
 from lexigraph.sources.graph import Graph, build_graph, comma_edges, comma_vertices, declared_vertices
 from lexigraph.sources.tables import read_table, report
 
@@ -232,6 +233,40 @@ def scc_condensation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dependency_layers(g: Graph, labels: DataFrame) -> DataFrame:
+    """Each vertex's group, layer and whether the group is circular, given strong components ``labels``."""
+    ends = [labels.select(F.col("id").alias(end), F.col("component").alias(f"_{end}")) for end in ("src", "dst")]
+    linked = g.edges.select("src", "dst").join(ends[0], "src").join(ends[1], "dst")
+    between = linked.where("_src <> _dst").select(F.col("_src").alias("src"), F.col("_dst").alias("dst"))
+    groups = labels.groupBy("component").agg(F.count(F.lit(1)).alias("_members"))
+    layers = longest_paths(groups.select(F.col("component").alias("id")), between.distinct())
+    loops = g.edges.where("src = dst").select(F.col("src").alias("id"), F.lit(True).alias("_loop")).distinct()
+    placed = labels.join(groups, "component").join(layers.withColumnRenamed("id", "component"), "component").join(loops, "id", "left")
+    return placed.select("id", "component", F.col("length").cast("int").alias("layer"), ((F.col("_members") > 1) | F.coalesce("_loop", F.lit(False))).alias("circular"))
+
+
+def dependency_layers_job(spark: SparkSession, folder: str, circles: str | None = None, shown: int = 10) -> DataFrame:
+    """Put a dependency graph in processing order: ``(id, component, layer, circular)`` per vertex.
+
+    Every edge leads from a lower layer to a higher one, except within a group of vertices that depend
+    on each other in a circle.  Those groups are written as ``(component, id)`` rows, sorted, to the
+    folder ``circles``, by default a new one in the shared checkpoint folder; the ``shown`` largest are
+    printed with their first members.
+    """
+    g = load_for_loops(spark, folder)
+    result = materialize(dependency_layers(g, _scc(spark, folder, g)), "dependency-layers")
+    path = circles or scratch_path(spark, "circular-groups")
+    result.where("circular").select("component", "id").orderBy("component", "id").write.mode("errorifexists").parquet(path)
+    groups = spark.read.parquet(path)
+    place = F.row_number().over(Window.partitionBy("component").orderBy("id"))
+    first = groups.withColumn("_place", place).where(F.col("_place") <= shown).groupBy("component").agg(F.sort_array(F.collect_list("id")).alias("first"))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    report("%d circular groups, all listed in %s", sizes.count(), path)
+    for row in sizes.join(first, "component").orderBy(F.desc("members"), "component").limit(shown).collect():
+        report("%s: %d members: %s%s", row["component"], row["members"], ", ".join(row["first"]), ", ..." if row["members"] > shown else "")
+    return result
+
+
 def scc_capped(spark: SparkSession, folder: str, iterations: int = 3) -> DataFrame:
     """Strong components found within ``iterations`` passes.
 

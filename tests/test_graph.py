@@ -77,6 +77,25 @@ def test_capped_components_say_what_is_open(spark):
     assert all(r["component"] == (exact[r["id"]] if r["resolved"] else r["id"]) for r in capped)
 
 
+def test_dependency_layers(spark, tmp_dir, capsys):
+    """A chain of 70 tasks with short cuts, two circles and a self-loop, against a walk in processing order."""
+    pairs = [(f"t{i:02d}", f"t{i + 1:02d}") for i in range(70)] + [(f"t{i:02d}", f"t{i * 7 % 60 + 11:02d}") for i in range(0, 60, 3) if i * 7 % 60 + 11 > i]
+    pairs += [("t20", "x"), ("x", "y"), ("y", "x"), ("y", "t40"), ("t05", "t03"), ("z", "z"), ("z", "t69"), ("t01", "t02")]
+    names = sorted({v for p in pairs for v in p} | {"alone"})
+    folder = graph_folder(spark, tmp_dir, "; ".join(f"{a}>{b}" for a, b in pairs), extra_vertices=["alone"])
+    component = ref.scc(names, pairs)
+    layer = dict.fromkeys(component.values(), 0)
+    for _ in layer:
+        for a, b in pairs:
+            if component[a] != component[b]:
+                layer[component[b]] = max(layer[component[b]], layer[component[a]] + 1)
+    found = {r["id"]: (r["component"], r["layer"], r["circular"]) for r in graph.dependency_layers_job(spark, folder, f"{tmp_dir}/circles").collect()}
+    circular = {"x", "y", "z", "t03", "t04", "t05"}
+    assert found == {v: (component[v], layer[component[v]], v in circular) for v in names} and max(layer.values()) > 60
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_dir}/circles").collect()} == {(component[v], v) for v in circular}
+    assert "t03: 3 members: t03, t04, t05\n" in capsys.readouterr().out
+
+
 def test_neighbours_and_levels(spark):
     folder, edges = _folder(spark, RINGS)
     assert _rows(graph.transpose_graph(spark, folder), "ord", "src", "dst") == {(i + 1, b, a) for i, (a, b) in enumerate(edges)}

@@ -16,6 +16,7 @@ from lexigraph.streaming import sinks
 from lexigraph.streaming.wordcount import (
     SLIDE,
     WINDOW,
+    leading_words,
     ranked,
     ranked_windows,
     running_counts,
@@ -31,6 +32,16 @@ def running_wordcount(
     return sinks.snapshots(running_counts(lines, how), out, checkpoint, name, transform=ranked, trigger=trigger)
 
 
+def live_console(
+    lines: DataFrame, out: str, checkpoint: str, name: str = "live_console", rows: int = 20, how: str = "normalised", trigger: str | None = "10 seconds"
+) -> StreamingQuery:
+    """Print the ``rows`` leading words of all input so far at each trigger, until the query is stopped.
+
+    ``sinks.run_until_stopped`` stops it on request; started again on its checkpoint, it goes on where it was.
+    """
+    return sinks.printed_snapshots(running_counts(lines, how), out, checkpoint, name, lambda counts: leading_words(counts, rows), trigger)
+
+
 def window_wordcount(
     lines: DataFrame,
     time_col: str,

@@ -114,6 +114,38 @@ def console(df: DataFrame, name: str, checkpoint: str, rows: int = 20, trigger:
     return _trigger(writer, trigger).start()
 
 
+def printed_snapshots(df: DataFrame, out: str, checkpoint: str, name: str, transform: Callable[[DataFrame], DataFrame], trigger: str | None = "10 seconds") -> StreamingQuery:
+    """Start a complete-mode query that prints ``transform`` of the whole table at each trigger, untruncated.
+
+    What is printed is also written like ``snapshots``, so that others can read the latest print.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out}/batch={batch_id}"
+        transform(batch).write.mode("overwrite").parquet(path)
+        shown = batch.sparkSession.read.parquet(path)
+        print(f"{name}, batch {batch_id}", flush=True)
+        shown.orderBy(*shown.columns[:1]).show(shown.count(), truncate=False)
+
+    writer = df.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint)
+    return _trigger(writer.foreachBatch(show), trigger).start()
+
+
+def run_until_stopped(query: StreamingQuery, request: str, poll: float = 1.0) -> None:
+    """Keep a query running until a file named ``request`` exists, then stop it and leave the file there.
+
+    The file may lie on any file system that Spark reads.  A batch cut short by the stop is done again,
+    with the same input, when the query is next started on its checkpoint.  A failure of the query is raised.
+    """
+    spark = SparkSession.active()
+    path = spark._jvm.org.apache.hadoop.fs.Path(request)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    while not query.awaitTermination(poll):
+        if files.exists(path):
+            query.stop()
+            return
+
+
 def finish(query: StreamingQuery) -> None:
     """Wait for a run-once query to end and re-raise any failure."""
     query.awaitTermination()

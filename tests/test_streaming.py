@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
 import os
 
@@ -125,3 +126,26 @@ def test_console_at_an_interval_stops_and_resumes(spark, tmp_dir):
         done = [p for p in query.recentProgress if p["numInputRows"]]
         totals.append((done[-1]["batchId"], done[-1]["stateOperators"][0]["numRowsTotal"]))
     assert totals == [(0, 1), (1, 2)]
+
+
+def test_live_console_stops_on_request_and_resumes(spark, tmp_dir, capsys):
+    """The second file arrives while the query runs, the third after it was stopped by a file."""
+    incoming, out, ckpt, stop = (f"{tmp_dir}/{name}" for name in ("in", "out", "ckpt", "stop"))
+    start = lambda: jobs.live_console(table_file_stream(spark, incoming, SCHEMA), out, ckpt, "t_console", rows=3, trigger="200 milliseconds")
+    _stage(spark, incoming, FILES[0], 0)
+    query = start()
+    query.processAllAvailable()
+    _stage(spark, incoming, FILES[1], 100)
+    query.processAllAvailable()
+    open(stop, "w").close()
+    sinks.run_until_stopped(query, stop, poll=0.1)
+    assert not query.isActive
+    _stage(spark, incoming, FILES[2], 200)
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    words = collections.Counter("rerun rerun caf 42 data data tab separated data data data late line".split())
+    best = sorted(words.items(), key=lambda w: (-w[1], w[0]))[:3]
+    assert [tuple(r) for r in sinks.latest_snapshot(spark, out).orderBy("position").collect()] == [(i, *w) for i, w in enumerate(best, 1)]
+    assert sinks.all_snapshots(spark, out).select("batch").distinct().count() == 3
+    assert "t_console, batch 2\n" in capsys.readouterr().out

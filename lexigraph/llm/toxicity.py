@@ -27,9 +27,17 @@ from lexigraph.llm.sampling import rows_per_label
 #: So many of the commonest words are kept as a table instead of postings, and compared for so many texts at a time.
 COMMON, TOGETHER = 256, 64
 
+#: Cosines from here on are those of equal word counts.
+SAME = 1 - 1e-9
+
 _word = re.compile(r"[^\W\d_]+")
 
 
+def count_words(text: str | None) -> Counter:
+    """The words of a text in lower case, with their counts."""
+    return Counter(_word.findall((text or "").lower()))
+
+
 @dataclass
 class ExampleIndex:
     """Labelled examples as an inverted index.
@@ -54,8 +62,7 @@ class ExampleIndex:
 
     def vector(self, text: str | None) -> tuple[tuple[int, int], ...]:
         """The examples' words in a text with their counts."""
-        found = Counter(_word.findall((text or "").lower()))
-        return tuple(sorted((t, n) for word, n in found.items() if (t := self.terms.get(word)) is not None))
+        return tuple(sorted((t, n) for word, n in count_words(text).items() if (t := self.terms.get(word)) is not None))
 
     def weights(self, counts: tuple[tuple[int, int], ...]) -> np.ndarray:
         """TF-IDF weights of length one."""
@@ -65,8 +72,8 @@ class ExampleIndex:
         """The nearest examples as (cosine, position), nearest first, ties to the earlier one; ``but`` is left out."""
         return next(self.search_all([counts], [but]))
 
-    def search_all(self, vectors: list[tuple[tuple[int, int], ...]], but: Iterable[int] = repeat(-1)) -> Iterator[list[tuple[float, int]]]:
-        """The result of ``search`` for each vector."""
+    def search_all(self, vectors: list[tuple[tuple[int, int], ...]], but: Iterable[int] = repeat(-1), copies: bool = True) -> Iterator[list[tuple[float, int]]]:
+        """The result of ``search`` for each vector; without ``copies``, examples of equal word counts are left out."""
         but, wide = iter(but), self.common.shape[1]
         for start in range(0, len(vectors), TOGETHER):
             part = [np.array(v, np.int64).reshape(-1, 2) for v in vectors[start : start + TOGETHER]]
@@ -80,6 +87,8 @@ class ExampleIndex:
                 sums += np.bincount(self.examples[found], w[n:][owner] * self.held[found], len(sums))
                 if (left_out := next(but)) >= 0:
                     sums[left_out] = 0
+                if not copies:
+                    sums[sums >= SAME] = 0
                 least = np.partition(sums, -self.neighbours)[-self.neighbours] if len(sums) > self.neighbours else 0
                 near = np.flatnonzero((sums > 0) & (sums >= least - 1e-6))
                 cosines = np.round(sums[near], 9)
@@ -87,8 +96,11 @@ class ExampleIndex:
                 yield [(float(cosines[i]), int(near[i])) for i in best if cosines[i] > 0]
 
     def vote(self, near: list[tuple[float, int]]) -> float:
-        """Log-odds of the neighbours' votes, each weighing more the smaller its distance, and of the prior as one faint vote."""
-        weight = np.array([s / (1.1 - s) ** 2 for s, _ in near])
+        """Log-odds of the neighbours' votes, each weighing more the smaller its distance, and of the prior as one faint vote.
+
+        The nearest possible neighbour weighs about as much as all others usually do together.
+        """
+        weight = np.array([s / (1.3 - s) ** 2 for s, _ in near])
         share = float(weight @ self.labels[[e for _, e in near]])
         return float(np.log((share + self.prior) / (weight.sum() - share + 1 - self.prior)))
 
@@ -117,12 +129,14 @@ def separation(toxic: np.ndarray, other: np.ndarray, all_toxic: float, all_other
     return np.maximum(0, 2 * sum(n * np.log(np.where(n > 0, n * total, 1) / np.where(n > 0, row * column, 1)) for n, row, column in cells))
 
 
-def build_index(examples: list[tuple[int, str | None, int]], prior: float, neighbours: int = 15) -> ExampleIndex:
-    """Index (id, text, label) examples and calibrate their votes, each example judged by the others.
+def build_index(examples: list[tuple[int, str | Counter | None, int]], prior: float, neighbours: int = 40) -> ExampleIndex:
+    """Index examples and calibrate their votes, each example judged by the others.
+
+    An example is an id, a text or its word counts, and a label.
 
     ``prior`` is the share of toxic documents where the examples come from.
     """
-    bags = [Counter(_word.findall((text or "").lower())) for _, text, _ in examples]
+    bags = [text if isinstance(text, Counter) else count_words(text) for _, text, _ in examples]
     labels = np.array([label for *_, label in examples], np.float64)
     held = [Counter(), Counter()]
     for bag, label in zip(bags, labels, strict=True):
@@ -143,7 +157,7 @@ def build_index(examples: list[tuple[int, str | None, int]], prior: float, neigh
     index = ExampleIndex(terms, worth, [key for key, *_ in examples], labels, common, postings, at[by_term], weight[by_term], neighbours, prior)
     rate = max(1e-3, min(1 - 1e-3, toxic / max(1, len(labels))))
     share = np.where(index.labels > 0.5, prior / rate, (1 - prior) / (1 - rate))
-    found = list(index.search_all(vectors, range(len(vectors))))
+    found = list(index.search_all(vectors, range(len(vectors)), copies=False))
     voted = np.array([bool(near) for near in found], bool)
     if voted.any():
         votes = np.array([[index.vote(near)] for near in found if near])
@@ -152,12 +166,21 @@ def build_index(examples: list[tuple[int, str | None, int]], prior: float, neigh
     return index
 
 
+def _counts(texts: pa.Array) -> pa.Array:
+    return pa.array([list(count_words(t.as_py()).items()) for t in texts], pa.map_(pa.string(), pa.int32()))
+
+
 def fit(df: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", per_class: int = 2000) -> ExampleIndex:
-    """Index at most ``per_class`` documents of each class (1 toxic, 0 not); null labels are left out."""
+    """Index at most ``per_class`` documents of each class (1 toxic, 0 not); null labels are left out.
+
+    Only their word counts are fetched, not their texts.
+    """
     share = labels.agg(F.avg((F.col(label) == 1).cast("int"))).first()[0]
     chosen = rows_per_label(labels.select(key, label), label, key, per_class).groupBy(F.col(key).alias("_key")).agg(F.max(label).alias("_y"))
-    rows = df.select(key, "text").join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("_key", "text", "_y").collect()
-    examples = sorted(((r["_key"], r["text"], int(r["_y"] == 1)) for r in rows), key=lambda r: (r[0], r[1] or ""))
+    counted = F.arrow_udf(_counts, "map<string, int>")(F.col("text"))
+    wanted = df.select(key, "text").join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("_key", "text", "_y")
+    rows = wanted.select("_key", counted.alias("words"), "_y").collect()
+    examples = sorted(((r["_key"], Counter(r["words"]), int(r["_y"] == 1)) for r in rows), key=lambda r: (r[0], sorted(r[1].items())))
     return build_index(examples, min(0.999, max(0.001, share if share is not None else 0.5)))
 
 
@@ -175,7 +198,7 @@ def score(df: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
         known = shared.value
         found = []
         for start in range(0, len(texts), TOGETHER):
-            for near in known.search_all([known.vector(t.as_py()) for t in texts[start : start + TOGETHER]]):
+            for near in known.search_all([known.vector(t.as_py()) for t in texts[start : start + TOGETHER]], copies=False):
                 found.append((known.score(near), [{"id": known.ids[e], "toxic": int(known.labels[e]), "cosine": s} for s, e in near[:3]]))
         return pa.StructArray.from_arrays(
             [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], evidence)], ["score", "evidence"]

@@ -95,6 +95,16 @@ def test_toxicity(spark):
     assert none.count() == 98
 
 
+def test_mislabelled_examples_are_not_believed():
+    """Ten clean examples are called toxic here; neither they nor their copies are scored by their own labels."""
+    text = {i: " ".join([*words(i, 50), *(["zounds", "egad"] if i % 3 == 0 else [])]) for i in range(300)}
+    wrong = [i for i in range(300) if i % 30 == 1]
+    index = toxicity.build_index([(i, t, int(i % 3 == 0 or i in wrong)) for i, t in text.items()], 0.4)
+    near = index.search_all([index.vector(text[i]) for i in text], copies=False)
+    marked = {i for i, found in zip(text, near, strict=True) if index.score(found) >= 0.5}
+    assert marked == {i for i in text if i % 3 == 0}
+
+
 def test_nearest_examples_are_exact():
     names = [f"bad{c}" for c in "abcdefgh"]
     draw = random.Random(2)

@@ -1,9 +1,9 @@
 """Licence notices found by conditional compression.
 
-A block of text near a licensing word is compressed with each notice's wording as a dictionary.  The
-better a notice explains the block, the smaller the result; every notice that makes it smaller is then
-compared with the block word by word, and is reported if few words differ.  Where two overlap, the one
-that agrees in more words stays.
+A block of text near a licensing word is compressed with each notice's wording as a dictionary.  A
+notice that the block holds saves a good part of its own length; those that do are ranked by what they
+save and compared with the block word by word.  One is reported if few words differ and none of those
+that name the licence or its version.  Where two overlap, the one that saves more stays.
 """
 
 from __future__ import annotations
@@ -39,21 +39,29 @@ _GNU_WORDINGS = (
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD", "Released under the BSD License."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("ISC", "Released under the ISC License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     *((name, wording.format(*rest)) for name, *rest in _GNU for wording in _GNU_WORDINGS),
 )
+#: Words that name a licence; they must stand in a text as they do in the notice, and so must all with a digit.
+NAMES = frozenset("apache bsd isc mit mozilla public gnu general lesser library affero creative commons attribution cc by by-nc by-sa".split())
+#: What follows the BSD conditions' first sentence: a third condition, and the end of the conditions.
+BSD_THIRD, BSD_END = "neither the name", "this software is provided"
 #: A block is looked at if it holds one of these, in lower case.
 CUES = ("licen", "copyright", "permission is", "permitted provided")
 #: The greatest share of a notice's words that may differ.
 DIFFERENT = 0.2
+#: The least bytes that a notice saves, as a share of its length.
+SAVED = 0.25
 #: Characters before and after a cue that make up its block.
 REACH = 240
 
@@ -66,7 +74,8 @@ def _templates(notices: tuple[tuple[str, str], ...]) -> list[tuple]:
     out = []
     for name, wording in notices:
         raw = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        out.append((name, [m[0] for m in _word.finditer(wording.lower())], zstandard.ZstdCompressor(level=6, dict_data=raw, write_content_size=False)))
+        words = [m[0] for m in _word.finditer(wording.lower())]
+        out.append((name, words, [w in NAMES or any(map(str.isdigit, w)) for w in words], len(raw.as_bytes()), zstandard.ZstdCompressor(level=6, dict_data=raw, write_content_size=False)))
     return out
 
 
@@ -75,6 +84,7 @@ def find(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICES) -> li
 
     Each has ``license``, ``start`` and ``end`` (code points), ``saving`` (the share by which the
     notice shrinks the compressed block) and ``differences`` (words as ``-missing`` or ``+added``).
+    A BSD notice without all of its conditions is reported as ``BSD``.
     """
     lowered = (text or "").lower()
     if not any(cue in lowered for cue in CUES):
@@ -85,29 +95,32 @@ def find(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICES) -> li
     for cue in _cue.finditer(lowered):
         begin, end = max(0, cue.start() - REACH), cue.end() + REACH
         words = [m for m in _word.finditer(lowered, begin, min(end, len(lowered)))]
-        present = {w[0] for w in words}
         block = lowered[begin:end].encode("utf-8", "surrogatepass")
         size = len(plain.compress(block))
-        for i, (name, wording, packer) in enumerate(_templates(notices)):
-            allowed = int(DIFFERENT * len(wording))
-            if sum(w not in present for w in wording) > allowed or (saving := 1 - len(packer.compress(block)) / size) <= 0:
+        for i, (name, wording, telling, length, packer) in enumerate(_templates(notices)):
+            if (saved := size - len(packer.compress(block))) < SAVED * length:
                 continue
+            allowed = int(DIFFERENT * len(wording))
             for first in [j for j, w in enumerate(words) if w[0] in wording[: allowed + 1]]:
                 near = [w[0] for w in words[first : first + len(wording)]]
-                changes = [(tag, wording[a:b], near[c:d]) for tag, a, b, c, d in SequenceMatcher(None, wording, near, autojunk=False).get_opcodes() if tag != "equal"]
-                if changes and not changes[-1][1] and changes[-1][0] == "insert":
-                    near = near[: -len(changes.pop()[2])]
-                wrong = sum(max(len(a), len(b)) for _, a, b in changes)
-                if near and wrong <= allowed:
-                    told = [f"-{w}" for _, a, _ in changes for w in a] + [f"+{w}" for *_, b in changes for w in b]
-                    notice = {"license": name, "start": words[first].start(), "end": words[first + len(near) - 1].end(), "saving": saving, "differences": told}
-                    rank = len(wording) - sum(len(a) for _, a, _ in changes) - wrong, saving
+                changes = [c for c in SequenceMatcher(None, wording, near, autojunk=False).get_opcodes() if c[0] != "equal"]
+                if changes and changes[-1][0] == "insert" and changes[-1][1] == len(wording):
+                    near = near[: changes.pop()[3]]
+                wrong = sum(max(b - a, d - c) for _, a, b, c, d in changes)
+                renamed = any(any(telling[a:b]) or (a == b and all(telling[max(0, a - 1) : a + 1])) for _, a, b, _, _ in changes)
+                if near and wrong <= allowed and not renamed:
+                    told = [f"-{w}" for _, a, b, _, _ in changes for w in wording[a:b]] + [f"+{w}" for *_, c, d in changes for w in near[c:d]]
+                    notice = {"license": name, "start": words[first].start(), "end": words[first + len(near) - 1].end(), "saving": saved / size, "differences": told}
+                    rank = saved, -wrong
                     passed[i, notice["start"]] = max(passed.get((i, notice["start"]), (rank, notice)), (rank, notice), key=lambda p: p[0])
     found: list[dict] = []
     for _, notice in sorted(passed.values(), key=lambda p: p[0], reverse=True):
         at = bisect(found, notice["start"], key=lambda n: n["start"])
         if (at == 0 or found[at - 1]["end"] <= notice["start"]) and (at == len(found) or notice["end"] <= found[at]["start"]):
             found.insert(at, notice)
+    for notice in found:
+        if notice["license"] == "BSD" and (end := lowered.find(BSD_END, notice["end"])) >= 0:
+            notice["license"] = "BSD-3-Clause" if BSD_THIRD in lowered[notice["end"] : end] else "BSD-2-Clause"
     return found
 
 

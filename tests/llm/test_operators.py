@@ -257,6 +257,42 @@ def test_neighbouring_licenses_are_all_found():
     assert [f["license"] for f in licenses.find(" ".join(w for _, w in several))] == [name for name, _ in several]
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Source copies keep this notice.
+2. Binary copies show this notice.
+{}THIS SOFTWARE IS PROVIDED "AS IS"."""
+
+
+@pytest.mark.parametrize(
+    ("text", "license"),
+    [
+        ("Released under the BSD License.", "BSD"),
+        ("Released under the ISC License.", "ISC"),
+        ("Released under the Apache License.", None),
+        ("Licensed under CC BY-ND 4.0.", None),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", None),
+        ("Licensed under the Apache License, Version 1.1.", None),
+        ("This work is licensed under the GNU General Public License, version 1.", None),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        (BSD.format(""), "BSD-2-Clause"),
+        (BSD.format("3. Neither the name of the author nor those of others may be used to endorse products.\n"), "BSD-3-Clause"),
+    ],
+)
+def test_names_and_versions_are_exact(text, license):
+    """Shortened notices made up for this test."""
+    assert [f["license"] for f in licenses.find(f"Before.\n{text}\nAfter.")] == ([license] if license else [])
+
+
+def test_compression_chooses_the_candidates(monkeypatch):
+    """With dictionaries that explain nothing, no notice is found."""
+    plain = licenses.zstandard.ZstdCompressor(level=6, write_content_size=False)
+    blind = [(*rest, plain) for *rest, _ in licenses._templates(licenses.NOTICES)]
+    assert licenses.find("Released under the MIT License.")
+    monkeypatch.setattr(licenses, "_templates", lambda notices: blind)
+    assert not licenses.find("Released under the MIT License.")
+
+
 def test_wrapped_licenses_are_found():
     for name, wording in licenses.NOTICES:
         for mark in ("", "# ", " * "):

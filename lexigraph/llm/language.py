@@ -9,6 +9,7 @@ the language with the lowest value wins.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -30,7 +31,12 @@ SLICE = 500_000
 #: How far a bit of shorter description counts as evidence; neighbouring phrases aren't independent.
 EVIDENCE = 0.25
 
+#: Letters that may have a code each; of more letters, so many keep one, and the others have two codes.
+ALPHABET, ALONE = 256, 64
+
 _PAD, _SPACE, _OTHER = 0, 1, 2
+#: Where a letter's second code begins, in bits.
+_SECOND = 16
 
 
 @dataclass(frozen=True)
@@ -130,21 +136,25 @@ class Parser:
     """Suffix automata of several samples in one transition table, run over many blocks at once.
 
     A table entry holds the next state's offset, shifted left by one; the lowest bit says that the
-    match broke and a new phrase began with this character.
+    match broke and a new phrase began with this character.  Letters beyond a usual alphabet are written
+    with two codes from a small set, so that the table's width grows with the root of their number.
     """
 
     def __init__(self, samples: list[str]):
         letters = sorted({c for text in samples for c in text.lower() if c.isalpha()})
-        self.width = len(letters) + 3
+        alone = len(letters) if len(letters) <= ALPHABET else ALONE
+        side = math.isqrt(max(0, len(letters) - alone - 1)) + 1
+        self.width = 3 + alone + (side if alone < len(letters) else 0)
         self.codes = np.array([_OTHER if chr(c).isalpha() else _SPACE for c in range(sys.maxunicode + 1)], np.int32)
-        self.codes[[ord(c) for c in letters]] = np.arange(3, self.width)
-        tables, base, roots = [], 0, []
-        for text in samples:
-            roots.append(base << 1)
-            tables.append(self._table(self.encode([text])[0].tolist(), base))
-            base += tables[-1].size
-        kind = np.int32 if base < 1 << 30 else np.int64  # a worker keeps the table for its whole life
-        self.table, self.roots = np.concatenate(tables, dtype=kind), np.array(roots, kind)
+        high, low = np.divmod(np.arange(len(letters) - alone), side)
+        pairs = (3 + alone + high) | (3 + alone + low) << _SECOND
+        self.codes[[ord(c) for c in letters]] = np.concatenate([np.arange(3, 3 + alone), pairs])
+        automata = [self._automaton(self.encode([text])[0].tolist()) for text in samples]
+        starts = np.cumsum([0] + [len(moves) * self.width for moves in automata])
+        kind = np.int32 if starts[-1] < 1 << 30 else np.int64  # a worker keeps the table for its whole life
+        self.table, self.roots = np.empty(starts[-1], kind), (starts[:-1] << 1).astype(kind)
+        for moves, begin, end in zip(automata, starts.tolist(), starts[1:].tolist(), strict=False):
+            self._fill(self.table[begin:end].reshape(-1, self.width), moves, begin)
         self.bits = np.log2([max(2, len(text)) for text in samples])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -155,11 +165,16 @@ class Parser:
         ends = np.cumsum([len(t) for t in lowered])
         keep = codes != _SPACE
         keep[1:] |= codes[:-1] != _SPACE
-        kept = np.concatenate([[0], np.cumsum(keep)])
-        return codes[keep], np.diff(kept[ends], prepend=0)
-
-    def _table(self, codes: list[int], base: int) -> np.ndarray:
-        """The suffix automaton of ``codes`` as a complete table whose states begin at ``base``."""
+        second = codes >> _SECOND
+        times = keep.astype(np.int8) + (second > 0)
+        kept = np.concatenate([[0], np.cumsum(times)])
+        spelt = np.repeat(codes & ((1 << _SECOND) - 1), times)
+        spelt[kept[1:][second > 0] - 1] = second[second > 0]
+        return spelt, np.diff(kept[ends], prepend=0)
+
+    @staticmethod
+    def _automaton(codes: list[int]) -> list[dict[int, int]]:
+        """The suffix automaton of ``codes``: for each state, the next one by code."""
         moves, link, length, last = [{}], [-1], [0], 0
         for c in codes:
             new, at = len(moves), last
@@ -183,17 +198,20 @@ class Parser:
                     to = clone
                 link[new] = to
             last = new
-        table = np.full((len(moves), self.width), (base << 1) | 1, np.int64)
+        return moves
+
+    def _fill(self, table: np.ndarray, moves: list[dict[int, int]], base: int) -> None:
+        """Write an automaton as a complete table whose states begin at ``base``."""
+        table[:] = (base << 1) | 1
         for c, to in moves[0].items():
             table[:, c] = ((base + to * self.width) << 1) | 1
-        at = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
-        by = np.fromiter((c for m in moves for c in m), np.int64, len(at))
-        table[at, by] = (base + np.fromiter((t for m in moves for t in m.values()), np.int64, len(at)) * self.width) << 1
+        for at, known in enumerate(moves):
+            for c, to in known.items():
+                table[at, c] = (base + to * self.width) << 1
         table[:, _PAD] = (base + np.arange(len(moves)) * self.width) << 1
-        return table.ravel()
 
     def parse(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text its number of letters, and its phrases by language."""
+        """For each text its number of letter codes, and its phrases by language."""
         codes, sizes = self.encode(texts)
         blocks = -(-sizes // BLOCK)
         first = np.cumsum(blocks) - blocks

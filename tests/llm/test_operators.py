@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import textwrap
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -60,6 +61,18 @@ def test_letters_beyond_the_basic_plane():
     assert found == ["und", "und", "got", "low"]
 
 
+def test_large_alphabets_stay_small():
+    """Four made-up languages of 1,500 letters each, all different, as in scripts with a sign for each word."""
+    draw = np.random.default_rng(1)
+    signs = [[chr(0x4E00 + 1500 * i + int(n)) for n in (draw.zipf(1.2, 16_000) - 1) % 1500] for i in range(4)]
+    tracemalloc.start()
+    model = language.LanguageModel(tuple((str(i), "".join(s)) for i, s in enumerate(signs)))
+    found = language.classify(["".join(draw.permutation(s[:400])) for s in signs], model)
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+    assert [lang for lang, _ in found] == ["0", "1", "2", "3"]
+
+
 def test_phrases_are_longest_matches():
     sample, text = " ".join(words(3, 80, "abc")), "".join(words(4, 40, "abc"))[: language.BLOCK]
     at, phrases = 0, 0

@@ -164,7 +164,7 @@ def fit(
             [pa.array([sorted(word_features(t)) for t in texts], kinds[0]), pa.array(pages.tolist(), kinds[1])], ["words", "page"]
         )
 
-    found = df.join(F.broadcast(wanted), F.col(key) == F.col("_key")).select("_key", "_y", features("text", F.col("lang").cast("string"), F.col("source").cast("string")).alias("f"))
+    found = df.select(key, "text", "lang", "source").join(F.broadcast(wanted), F.col(key) == F.col("_key")).select("_key", "_y", features("text", F.col("lang").cast("string"), F.col("source").cast("string")).alias("f"))
     rows = sorted(found.collect(), key=lambda r: (crc32(str(r["_key"]).encode()), str(r["_key"]), r["f"]["words"]))
     known, pool = [r for r in rows if r["_y"] is not None], [r for r in rows if r["_y"] is None]
     width = LAYOUT_FEATURES + SOURCE_FEATURES + LANG_FEATURES

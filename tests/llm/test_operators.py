@@ -89,7 +89,7 @@ def test_quality(spark):
     good = [(i, " ".join(words(i, 80)), "en", "site") for i in range(60)]
     bad = [(100 + i, " ".join(w.upper() + "!!" for w in words(i, 80)), None, None) for i in range(60)]
     labels = spark.createDataFrame([(r[0], int(r[0] < 100)) for r in good[::2] + bad[::2]] + [(1, None)], "doc_id long, quality int")
-    everything = docs(spark, good + bad + [(200 + i, t) for i, t in enumerate(odd_texts())])
+    everything = docs(spark, good + bad + [(200 + i, t) for i, t in enumerate(odd_texts())]).withColumns({"_key": F.lit(1), "_y": F.lit("old")})
     rated = {r["doc_id"]: r["quality_score"] for r in quality.score(everything, quality.fit(everything, labels)).collect()}
     assert len(rated) == 128 and all(0 <= s <= 1 for s in rated.values())
     assert all((rated[r[0]] >= 0.5) == (r[0] < 100) for r in good + bad)

@@ -42,14 +42,17 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents by their sources' target weights: some twice, some not at all, one per source in part."""
+    """Take documents by their sources' target weights: some twice, some not at all, one per source in part.
+
+    They are sorted by their first place in the mix, so every long stretch of them is near the weights.
+    """
     pieces = mixing.mix(mixing.sizes(docs))
-    taken = pieces.groupBy("doc_id", "epoch").agg(F.min("start").cast("int").alias("_start"), F.sum("length").cast("int").alias("_length")).drop("epoch")
+    taken = pieces.groupBy("doc_id", "epoch").agg(F.min("start").cast("int").alias("_start"), F.sum("length").cast("int").alias("_length"), F.min("slot").alias("_slot")).drop("epoch")
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     part = F.array_join(F.slice(words, F.col("_start") + 1, F.col("_length")), "")
     text = F.when((F.col("_start") == 0) & (F.col("_length") == mixing.word_count("text")), F.col("text")).otherwise(part)
     mixed = docs.join(taken, "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.select(*docs.columns)
+    return mixed.repartitionByRange("_slot").sortWithinPartitions("_slot").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -180,7 +180,7 @@ def fit(df: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_
     counted = F.arrow_udf(_counts, "map<string, int>")(F.col("text"))
     wanted = df.select(key, "text").join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("_key", "text", "_y")
     rows = wanted.select("_key", counted.alias("words"), "_y").collect()
-    examples = sorted(((r["_key"], Counter(r["words"]), int(r["_y"] == 1)) for r in rows), key=lambda r: (r[0], sorted(r[1].items())))
+    examples = sorted(((r["_key"], Counter(r["words"]), int(r["_y"] == 1)) for r in rows), key=lambda r: (r[0], r[1].total(), min(r[1], default="")))
     return build_index(examples, min(0.999, max(0.001, share if share is not None else 0.5)))
 
 

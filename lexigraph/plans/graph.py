@@ -185,6 +185,12 @@ def bfs_levels(spark: SparkSession, folder: str, max_depth: int = 10) -> DataFra
     )
 
 
+def reach_by_hop(spark: SparkSession, folder: str, hops: int = 10) -> DataFrame:
+    """How far a change at each vertex can spread: about how many vertices it reaches within 0 to ``hops`` hops."""
+    g = load(spark, folder)
+    return traversal.reach_by_hop(g.vertices, g.edges, hops)
+
+
 # ------------------------------------------------------------------ components
 
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lexigraph.operators.text import top_words
 from lexigraph.streaming import sinks
+from lexigraph.streaming.trending import trending_words
 from lexigraph.streaming.wordcount import (
     SLIDE,
     WINDOW,
-    leading_words,
     ranked,
     ranked_windows,
     running_counts,
@@ -39,7 +40,7 @@ def live_console(
 
     ``sinks.run_until_stopped`` stops it on request; started again on its checkpoint, it goes on where it was.
     """
-    return sinks.printed_snapshots(running_counts(lines, how), out, checkpoint, name, lambda counts: leading_words(counts, rows), trigger)
+    return sinks.printed_snapshots(running_counts(lines, how), out, checkpoint, name, lambda counts: top_words(counts, rows), trigger)
 
 
 def window_wordcount(
@@ -117,3 +118,10 @@ def appended_window_counts(
     """Window counts emitted once per window when the watermark passes its end; later rows are dropped."""
     counts = windowed_counts(lines, time_col, size, slide, how, watermark=watermark)
     return sinks.append_files(counts, out, checkpoint, name, trigger=trigger)
+
+
+def word_alerts(
+    lines: DataFrame, time_col: str, out: str, checkpoint: str, name: str = "word_alerts", least: int = 5, factor: int = 3, trigger: str | None = None
+) -> StreamingQuery:
+    """Alerts for words much more frequent than over the last day, each written once as soon as it is due."""
+    return sinks.append_files(trending_words(lines, time_col, least, factor), out, checkpoint, name, trigger=trigger)

@@ -64,13 +64,6 @@ def ranked(counts: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc("word"))
 
 
-def leading_words(counts: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent words, ties by word: ``(position, word, count)`` of a batch of counts."""
-    first = ranked(counts).limit(k)
-    place = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("word")))
-    return first.select(place.alias("position"), "word", "count")
-
-
 def ranked_windows(counts: DataFrame) -> DataFrame:
     """Windowed counts ordered by window, then count descending and word (complete mode only)."""
     return counts.orderBy("window_start", F.desc("count"), F.asc("word"))

@@ -109,6 +109,21 @@ def test_neighbours_and_levels(spark):
     assert got == {k: (len(v), v) for k, v in levels.items()}
 
 
+def test_reach_by_hop(spark, tmp_dir):
+    """A chain of 30 vertices whose every link also leads to leaves of its own, and a ring."""
+    pairs = [(f"c{i:02d}", f"c{i + 1:02d}") for i in range(30)] + [(f"c{i:02d}", f"leaf{i:02d}-{j}") for i in range(30) for j in range(20)]
+    pairs += [("x", "y"), ("y", "z"), ("z", "x"), ("x", "x"), ("x", "y")]
+    folder = graph_folder(spark, tmp_dir, "; ".join(f"{a}>{b}" for a, b in pairs), extra_vertices=["alone"])
+    found = {(r["id"], r["hops"]): r["reach"] for r in graph.reach_by_hop(spark, folder, hops=6).collect()}
+    names = {v for p in pairs for v in p} | {"alone"}
+    assert len(found) == 7 * len(names)
+    for root in names:
+        depth = ref.bfs(ref.adjacency(pairs), root, 6)
+        for hops in range(7):
+            exact = sum(d <= hops for d in depth.values())
+            assert abs(found[root, hops] - exact) <= 0.1 * exact
+
+
 def test_hop_limit(spark, tmp_dir):
     path = "; ".join(f"p{i:02d}>p{i + 1:02d}" for i in range(11))
     folder = graph_folder(spark, tmp_dir, path, starts=("p00",))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import collections
 import datetime
+import math
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -149,3 +151,31 @@ def test_live_console_stops_on_request_and_resumes(spark, tmp_dir, capsys):
     assert [tuple(r) for r in sinks.latest_snapshot(spark, out).orderBy("position").collect()] == [(i, *w) for i, w in enumerate(best, 1)]
     assert sinks.all_snapshots(spark, out).select("batch").distinct().count() == 3
     assert "t_console, batch 2\n" in capsys.readouterr().out
+
+
+def test_word_alerts_match_a_replay(spark, tmp_dir):
+    """Two days of made-up arrivals in three runs that resume each other, against a count over the whole log."""
+    draw, log, at = random.Random(4), [], BASE
+    for i in range(1200):
+        at += datetime.timedelta(seconds=draw.choice([0, 20, 90, 300]))
+        burst = ["storm"] * 3 if 500 < i < 520 or i > 1190 else []
+        log.append((" ".join([*draw.choices(["rain", "sun", f"w{i // 9}"], k=3), *burst]), at))
+    incoming, out, ckpt = tmp_dir + "/in", tmp_dir + "/out", tmp_dir + "/ckpt"
+    for start in (0, 510, 900):
+        rows = log[start : {0: 510, 510: 900, 900: 1200}[start]]
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(incoming)
+        sinks.finish(jobs.word_alerts(table_file_stream(spark, incoming, SCHEMA, max_files_per_trigger=None), "ts", out, ckpt, "t_alerts"))
+
+    seen = [(w, t.replace(minute=0, second=0), t) for line, t in log for w in line.split()]
+    times = collections.defaultdict(list)
+    for word, hour, t in seen:
+        times[word, hour].append(t)
+    expected = set()
+    for (word, hour), found in times.items():
+        before = sum(len(times.get((word, hour - datetime.timedelta(hours=h)), ())) for h in range(1, 25))
+        limit = max(5, math.ceil(3 * before / 24))
+        if len(found) >= limit:
+            expected.add((word, hour, before, sorted(found)[limit - 1]))
+    alerts = [tuple(r) for r in spark.read.parquet(out).collect()]
+    assert len(alerts) == len(set(alerts)) and set(alerts) == expected
+    assert {word for word, *_ in expected} >= {"storm", "rain"}

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexigraph.functions.text import ascii_whitespace_tokens, normalised_tokens, whitespace_tokens
+from lexigraph.operators import summaries
 from lexigraph.plans import text
 from tests.helpers import LINES_SCHEMA, write_table
 
@@ -205,3 +206,18 @@ def test_feed_lateness(spark, tmp_dir):
     write_table(spark, tmp_dir, "feed_lines", rows, "arrived_at timestamp, created_at timestamp")
     got = sorted(tuple(r) for r in text.feed_lateness(spark, tmp_dir).collect())
     assert got == [(-1, 1, 4), (0, 2, 2), (1, 1, 1), (60, 1, 0)]
+
+
+def test_daily_totals_from_summaries(spark, tmp_dir):
+    """Made-up lines of three days; the last day is added later and the saved ones aren't read again."""
+    day = lambda d, h=0: datetime.datetime(2024, 3, d, h)
+    first = [(day(4), "Data data wolf"), (day(4, 23), "wolf! data"), (day(5), ""), (day(5), None), (None, "no time")]
+    later = [(day(4, 12), "ignored: its day is saved"), (day(7), "wolf WOLF wolf moon")]
+    for rows in (first, later):
+        summaries.add_days(spark.createDataFrame(rows, "at timestamp, value string"), f"{tmp_dir}/days", "at")
+    days = summaries.read_days(spark, f"{tmp_dir}/days")
+    found = [(r["day"].day, r["tokens"], r["words"], r["tokens_to_date"], r["words_to_date"], r["top_words"]) for r in summaries.totals_to_date(days, 2).orderBy("day").collect()]
+    assert found == [(4, 5, 2, 5, 2, ["data", "wolf"]), (5, 0, 0, 5, 2, ["data", "wolf"]), (7, 4, 2, 9, 3, ["wolf", "data"])]
+    (only,) = summaries.range_totals(days, "2024-03-05", "2024-03-07").collect()
+    assert (only["tokens"], only["words"], only["top_words"]) == (4, 2, ["wolf", "moon"])
+    assert summaries.range_totals(days, "2025-01-01", "2025-01-02").collect() == []

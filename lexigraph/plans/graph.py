@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexigraph.operators import components as comps
-from lexigraph.operators import traversal
+from lexigraph.operators import cores, traversal
 from lexigraph.operators.graph import degrees as vertex_degrees
 from lexigraph.operators.graph import out_neighbours as neighbours_of
 from lexigraph.operators.graph import size_summary, transpose, triangles
@@ -376,3 +376,9 @@ def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each vertex's neighbours, triangles and clustering coefficient, edge directions aside."""
     g = load_for_loops(spark, folder)
     return triangles(g.vertices, g.edges)
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vertex's neighbours and core number, to tell the graph's backbone from its fringe."""
+    g = load_for_loops(spark, folder)
+    return cores.core_numbers(g.vertices, g.edges)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime
 import itertools
+import random
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lexigraph.operators import components as comps
+from lexigraph.operators.cores import core_numbers
 from lexigraph.plans import graph
 from tests import textbook as ref
 from tests.helpers import EDGE_SCHEMA, STARTS_SCHEMA, VERTEX_SCHEMA, graph_folder, write_table
@@ -124,6 +126,18 @@ def test_reach_by_hop(spark, tmp_dir):
             assert abs(found[root, hops] - exact) <= 0.1 * exact
 
 
+def test_core_numbers(spark):
+    """Random edges, denser among the first vertices, against plain peeling."""
+    draw = random.Random(8)
+    names = [f"n{i:03d}" for i in range(150)]
+    pairs = [tuple(draw.choices(names[: draw.choice([12, 40, 150])], k=2)) for _ in range(400)]
+    vertices, edges = spark.createDataFrame([(v,) for v in names], "id string"), spark.createDataFrame(pairs, "src string, dst string")
+    exact = ref.cores(names, pairs)
+    found = {r["id"]: (r["neighbours"], r["core"]) for r in core_numbers(vertices, edges).collect()}
+    assert {v: core for v, (_, core) in found.items()} == exact and max(exact.values()) > 5 > min(exact.values())
+    assert {v: n for v, (n, _) in found.items()} == {v: len({*a, *b} - {v}) for v in names for a, b in [([y for x, y in pairs if x == v], [x for x, y in pairs if y == v])]}
+
+
 def test_hop_limit(spark, tmp_dir):
     path = "; ".join(f"p{i:02d}>p{i + 1:02d}" for i in range(11))
     folder = graph_folder(spark, tmp_dir, path, starts=("p00",))

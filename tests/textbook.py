@@ -76,3 +76,19 @@ def label_propagation(vertices, edges, cap=20):
             if not changed:
                 break
     return label
+
+
+def cores(vertices, edges):
+    near = {v: set() for v in vertices}
+    for a, b in edges:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    core, k = {}, 0
+    while near:
+        v = min(near, key=lambda v: len(near[v]))
+        k = max(k, len(near[v]))
+        core[v] = k
+        for w in near.pop(v):
+            near[w].discard(v)
+    return core

@@ -18,6 +18,8 @@ from lexigraph.sources.tables import read_table
 
 #: A document stays if its language is this certain (even odds between four are 0.25), and its quality this likely.
 LEAST_LANGUAGE, LEAST_QUALITY = 0.3, 0.3
+#: Places of the mix that are kept together.
+STRETCH = 1024
 #: The token that ends a document.
 END = 1
 
@@ -44,7 +46,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents by their sources' target weights: some twice, some not at all, one per source in part.
 
-    They are sorted by their first place in the mix, so every long stretch of them is near the weights.
+    Documents that stand close together in the mix stay together, so every long stretch is near the weights.
     """
     pieces = mixing.mix(mixing.sizes(docs))
     taken = pieces.groupBy("doc_id", "epoch").agg(F.min("start").cast("int").alias("_start"), F.sum("length").cast("int").alias("_length"), F.min("slot").alias("_slot")).drop("epoch")
@@ -52,7 +54,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     part = F.array_join(F.slice(words, F.col("_start") + 1, F.col("_length")), "")
     text = F.when((F.col("_start") == 0) & (F.col("_length") == mixing.word_count("text")), F.col("text")).otherwise(part)
     mixed = docs.join(taken, "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.repartitionByRange("_slot").sortWithinPartitions("_slot").select(*docs.columns)
+    return mixed.repartition(F.floor(F.col("_slot") / STRETCH)).sortWithinPartitions("_slot").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

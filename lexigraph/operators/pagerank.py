@@ -108,14 +108,14 @@ def split_sources(edges: DataFrame, together: int = LINKS_TOGETHER) -> tuple[Dat
     counted = edges.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / together).cast("int").alias("parts"))
     heavy = materialize(counted.where("parts > 1"), "heavy-sources")
     part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
-    tagged = edges.join(F.broadcast(heavy), "src", "left").select("src", part.alias("part"), "dst", "w")
+    tagged = edges.join(heavy, "src", "left").select("src", part.alias("part"), "dst", "w")
     return tagged.repartition("src", "part").cache(), heavy
 
 
 def copied(state: DataFrame, heavy: DataFrame) -> DataFrame:
     """The ranks ``(src, rank)`` once for each part of their source."""
     parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
-    return state.join(F.broadcast(heavy), "src", "left").select("src", "rank", F.explode(parts).alias("part"))
+    return state.join(heavy, "src", "left").select("src", "rank", F.explode(parts).alias("part"))
 
 
 def run(
@@ -169,37 +169,38 @@ def run(
     try:
         while step < limit:
             step += 1
-            contrib = (
-                edge_tab.join(copied(state.withColumnRenamed("id", "src"), heavy), ["src", "part"])
-                .groupBy("dst")
-                .agg(F.sum(F.col("rank") * F.col("w")).alias("_mass"))
-            )
+            sent = edge_tab.join(copied(state.withColumnRenamed("id", "src"), heavy), ["src", "part"])
+            sent = sent.select(F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("_mass"))
+            sums = [F.sum("_mass").alias("_mass")]
+            if tolerance is not None:
+                # Every node also sends itself its rank, to be compared with the new one.
+                sent = sent.withColumn("_old", F.lit(None).cast("double")).unionByName(state.select("id", F.lit(0.0).alias("_mass"), F.col("rank").alias("_old")))
+                sums.append(F.max("_old").alias("_old"))
+            contrib = sent.groupBy("id").agg(*sums)
             extra = F.lit(0.0)
             if spread_dangling:
                 lost = state.join(sinks, "id", "left_semi").agg(F.sum("rank")).first()[0] or 0.0
                 extra = F.lit(damping * lost / n)
-            new = node_tab.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-                "id", (F.col("_jump") + F.lit(damping) * F.coalesce(F.col("_mass"), F.lit(0.0)) + extra).alias("rank")
-            )
+            rank = F.col("_jump") + F.lit(damping) * F.coalesce(F.col("_mass"), F.lit(0.0)) + extra
+            new = node_tab.join(contrib, "id", "left").withColumn("rank", rank)
             if tolerance is not None:
                 diff = F.abs(F.col("rank") - F.col("_old"))
                 diff = diff / F.abs(F.col("rank")) if relative else diff
-                new = new.join(state.select("id", F.col("rank").alias("_old")), "id").select("id", "rank", diff.alias("_change"))
-                new, seen = materialize_with(new, "rank", change=F.max("_change"))
+                new, seen = materialize_with(new.select("id", "rank", diff.alias("_change")), "rank", change=F.max("_change"))
                 change = seen["change"] or 0.0
-            elif on_state is not None or spread_dangling or step % cut_every == 0 or step == limit:
-                new = save(step, new)
-            if tolerance is not None:
                 log.info("rank step %d: largest change %g", step, change)
                 discard(state)
                 state = new
                 if change < tolerance:
                     return RankRun(state.select("id", "rank"), step)
-            else:
-                if "scratch_folder" in new.__dict__:
-                    discard(*written)
-                    written = [new]
-                state = new
+                continue
+            new = new.select("id", "rank")
+            if on_state is not None or spread_dangling or step % cut_every == 0 or step == limit:
+                new = save(step, new)
+            if "scratch_folder" in new.__dict__:
+                discard(*written)
+                written = [new]
+            state = new
         if tolerance is not None:
             raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_iterations} iterations")
         return RankRun(state.select("id", "rank"), step)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.functions.parse import anchor_weight
 from lexigraph.operators import pagerank as pr
+from lexigraph.operators.backbone import strongest_forest
 from lexigraph.operators.iterate import materialize, scratch_path, spread
 from lexigraph.sources.links import format_rank_state, parse_edges, parse_rank_state, read_rank_state
 from lexigraph.sources.tables import read_table, report
@@ -390,3 +391,13 @@ def rank_change_job(spark: SparkSession, folder: str) -> DataFrame:
     found = change.agg(*[F.count_if(test).alias(kind) for kind, test in kinds.items()]).first()
     report("pages: " + ", ".join(f"{found[kind]} {kind}" for kind in kinds))
     return change
+
+
+def link_backbone(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest and strongest ties that keep all connected pages connected: ``(page_a, page_b, strength)``.
+
+    A tie is as strong as the number of lines that link its two pages, both directions together.
+    """
+    ends = edges(spark, folder).where(F.col("src") != F.col("dst"))
+    pairs = ends.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.count(F.lit(1)).alias("strength"))
+    return strongest_forest(pairs).select(F.col("a").alias("page_a"), F.col("b").alias("page_b"), "strength")

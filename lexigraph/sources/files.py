@@ -128,15 +128,26 @@ def combine_lines(target: DataFrame, added: DataFrame, position: str = "end") ->
     return numbered.select("line_no", "value")
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    source = spark._jvm.org.apache.hadoop.fs.Path(old)
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, spark._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"could not rename {old} to {new}")
+
+
 def extend_dataset(spark: SparkSession, target_path: str, added: DataFrame, position: str, staging: str) -> DataFrame:
     """Add lines at one end of the dataset at ``target_path``, rewriting it in order.
 
-    The combined lines are first written to ``staging``; only then is the
-    target overwritten from that copy, so a failure never leaves it half written.
+    The combined lines are first written to ``staging``, which then takes the target's place.  The old
+    dataset is never deleted: it moves to ``staging`` with ``-replaced`` added, and back if the new one
+    can't take its place.
     """
-    current = spark.read.parquet(target_path)
-    combined = combine_lines(current, added, position)
-    combined.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target_path)
+    combine_lines(spark.read.parquet(target_path), added, position).write.mode("errorifexists").parquet(staging)
+    replaced = staging.rstrip("/") + "-replaced"
+    _rename(spark, target_path, replaced)
+    try:
+        _rename(spark, staging, target_path)
+    except Exception:
+        _rename(spark, replaced, target_path)
+        raise
+    spark.catalog.refreshByPath(target_path)
     return spark.read.parquet(target_path)
-

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexigraph.plans import files as file_plans
 from lexigraph.sources import files
@@ -78,6 +79,27 @@ def test_append_at_either_end(spark, tmp_dir):
     assert [r["value"] for r in end.orderBy("line_no").collect()] == ["t1", "t2", "a1", "a2", "b1"]
 
 
+@pytest.mark.parametrize("fails_at", ["staging", "replacement"])
+def test_failed_append_leaves_the_old_dataset(spark, tmp_dir, monkeypatch, fails_at):
+    target, staging = tmp_dir + "/target", tmp_dir + "/staging"
+    spark.createDataFrame([(1, "old")], "line_no long, value string").write.parquet(target)
+    added = spark.createDataFrame([("a", 1, "new")], LINES_SCHEMA)
+    if fails_at == "staging":
+        added = added.withColumn("value", F.raise_error(F.lit("made to fail")).cast("string"))
+    else:
+        rename = files._rename
+
+        def refuse(spark, old, new):
+            if old == staging:
+                raise OSError("made to fail")
+            rename(spark, old, new)
+
+        monkeypatch.setattr(files, "_rename", refuse)
+    with pytest.raises(Exception, match="made to fail"):
+        files.extend_dataset(spark, target, added, "end", staging)
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(1, "old")]
+
+
 def test_scan_files_reads_only_metadata(spark, tmp_dir):
     import os
 

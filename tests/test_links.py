@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import random
 
 import pytest
 
@@ -11,6 +12,7 @@ from lexigraph.operators import pagerank as pr
 from lexigraph.operators.iterate import checkpoint_root
 from lexigraph.plans import links
 from lexigraph.sources.links import read_rank_state, write_rank_state
+from tests import textbook
 from tests.helpers import LINES_SCHEMA, write_table
 
 # Nine pages: a ring with chords, a page that only links out and one that links to itself.
@@ -214,3 +216,17 @@ def test_degree_distribution(spark, tmp_dir):
     folder = folder_with_links(spark, tmp_dir, ["a b", "a c", "a c", "b c", "c c"])
     got = {(r["direction"], r["degree"]): r["nodes"] for r in links.link_degree_distribution(spark, folder).collect()}
     assert got == {("out", 2): 1, ("out", 1): 2, ("in", 0): 1, ("in", 1): 1, ("in", 3): 1}
+
+
+def test_backbone_keeps_the_strongest_ties(spark, tmp_dir):
+    draw = random.Random(5)
+    lines = [f"{draw.randrange(40)} {draw.randrange(40)}" for _ in range(150)] + [f"hub {n}" for n in range(0, 40, 2)]
+    # A chain apart from the rest, a page that links only to itself and lines that are no links.
+    lines += [f"c{n:02d}\tc{n + 1:02d}" for n in range(20)] + ["alone alone", "# a comment", "", "single"]
+    strengths = collections.Counter(tuple(sorted(v.split())) for v in lines if len(set(v.split())) == 2 and v[0] != "#")
+    got = {(r["page_a"], r["page_b"]): r["strength"] for r in links.link_backbone(spark, folder_with_links(spark, tmp_dir, lines)).collect()}
+    assert got == textbook.strongest_forest(strengths)
+
+
+def test_backbone_of_no_links(spark, tmp_dir):
+    assert links.link_backbone(spark, folder_with_links(spark, tmp_dir, ["# nothing"])).collect() == []

@@ -92,3 +92,19 @@ def cores(vertices, edges):
         for w in near.pop(v):
             near[w].discard(v)
     return core
+
+
+def strongest_forest(strengths):
+    """Pairs kept when taken by falling strength, then by their ids, leaving out those that close a cycle."""
+    group, kept = {}, {}
+
+    def root(v):
+        while group.get(v, v) != v:
+            v = group[v]
+        return v
+
+    for (a, b), strength in sorted(strengths.items(), key=lambda tie: (-tie[1], tie[0])):
+        if root(a) != root(b):
+            group[root(a)] = root(b)
+            kept[a, b] = strength
+    return kept

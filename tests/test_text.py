@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime
 import math
+import random
 import re
 
 import duckdb
@@ -221,3 +222,24 @@ def test_daily_totals_from_summaries(spark, tmp_dir):
     (only,) = summaries.range_totals(days, "2024-03-05", "2024-03-07").collect()
     assert (only["tokens"], only["words"], only["top_words"]) == (4, 2, ["wolf", "moon"])
     assert summaries.range_totals(days, "2025-01-01", "2025-01-02").collect() == []
+
+
+def closed_phrases(lines, least):
+    """Count every phrase; leave out those that a phrase longer by one word contains as often."""
+    counts = collections.Counter(tuple(words[i:j]) for words in lines for i in range(len(words)) for j in range(i + 2, len(words) + 1))
+    covered = {part for phrase, n in counts.items() for part in (phrase[1:], phrase[:-1]) if counts[part] == n}
+    return {(" ".join(p), len(p), n) for p, n in counts.items() if n >= least and p not in covered}
+
+
+def test_frequent_phrases(spark, tmp_dir):
+    draw = random.Random(3)
+    lines = [[draw.choice("abc") for _ in range(draw.randrange(12))] for _ in range(60)]
+    # A long passage that recurs inside other lines and as a line of its own, and one word over and over.
+    passage = [f"w{n}" for n in range(37)]
+    lines += [["x"] * 15, ["once", "only"]] + [passage] * 3 + [[draw.choice("abc"), *passage[n:], "end"] for n in range(4)]
+    rows = [("a.txt", n, " ".join(words)) for n, words in enumerate(lines)] + [("a.txt", 999, None)]
+    write_table(spark, tmp_dir, "corpus_lines", rows, LINES_SCHEMA)
+    for least in (4, 1000):
+        got = [tuple(r) for r in text.frequent_phrases(spark, tmp_dir, least).collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == closed_phrases(lines, least)

@@ -171,6 +171,15 @@ def test_fixed_point_is_within_tolerance(spark, tmp_dir):
         assert abs(got[k] - v) <= 1e-3 * v
 
 
+def test_fixed_point_takes_few_steps(spark):
+    draw = random.Random(3)
+    pairs = sorted({(str(draw.randrange(60)), str(draw.randrange(60))) for _ in range(250)} | {("alone", "alone"), ("far", "alone")})
+    found = spark.createDataFrame(pairs, "src string, dst string")
+    run = pr.run(pr.node_ids(found), pr.weighted_edges(found), tolerance=1.7e-5, relative=True, max_iterations=45)
+    exact = brute_pagerank([" ".join(pair) for pair in pairs], steps=300)
+    assert {r["id"]: r["rank"] for r in run.ranks.collect()} == pytest.approx(exact, rel=1e-3)
+
+
 def test_rank_state_round_trip_and_step(spark, tmp_dir):
     # Made-up saved state, including malformed lines that must be skipped.
     state = ["a\t0.5\tb,c,b", "b\t3.2E-5\t", "c\t1\ta", "bad line", "d 1 a", "", "e\t0.25\t,x,"]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import collections
+import functools
 import os
 import random
 
 import pytest
 
 from lexigraph.operators import pagerank as pr
-from lexigraph.operators.iterate import checkpoint_root
+from lexigraph.operators.iterate import checkpoint_root, materialize_with
 from lexigraph.plans import links
 from lexigraph.sources.links import read_rank_state, write_rank_state
 from tests import textbook
@@ -115,6 +116,26 @@ def test_heavy_source_is_split(spark):
     assert table.join(pr.copied(ranks, heavy), ["src", "part"]).selectExpr("sum(rank * w)").first()[0] == pytest.approx(1.5)
 
 
+def test_steps_keep_few_rows(spark, monkeypatch):
+    """Ranks move as arrays of whole blocks, also where blocks are small and their links are split."""
+    rows = []
+
+    def counted(df, name="state", **metrics):
+        written, seen = materialize_with(df, name, **metrics)
+        rows.extend([written.count()] if name.startswith("rank-0") else [])
+        return written, seen
+
+    monkeypatch.setattr(pr, "materialize_with", counted)
+    monkeypatch.setattr(pr, "NODES_TOGETHER", 40, raising=False)
+    monkeypatch.setattr(pr, "split_sources", functools.partial(pr.split_sources, together=15))
+    draw = random.Random(5)
+    pairs = sorted({(str(draw.randrange(200)), str(min(draw.randrange(200), draw.randrange(200)))) for _ in range(700)})
+    found = spark.createDataFrame(pairs, "src string, dst string")
+    run = pr.run(pr.node_ids(found), pr.weighted_edges(found), iterations=2)
+    assert {r["id"]: r["rank"] for r in run.ranks.collect()} == pytest.approx(brute_pagerank([" ".join(pair) for pair in pairs], steps=2))
+    assert len(rows) == 2 and max(rows) <= 5
+
+
 def test_only_the_result_is_left(spark, tmp_dir):
     folder = folder_with_links(spark, tmp_dir + "/data", link_lines(PAGES))
     root = checkpoint_root(spark).removeprefix("file:")

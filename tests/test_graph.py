@@ -13,7 +13,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lexigraph.operators import components as comps
+from lexigraph.operators import cores
 from lexigraph.operators.cores import core_numbers
+from lexigraph.operators.iterate import materialize_with
 from lexigraph.plans import graph
 from tests import textbook as ref
 from tests.helpers import EDGE_SCHEMA, STARTS_SCHEMA, VERTEX_SCHEMA, graph_folder, write_table
@@ -138,6 +140,20 @@ def test_core_numbers(spark):
     assert {v: n for v, (n, _) in found.items()} == {v: len({*a, *b} - {v}) for v in names for a, b in [([y for x, y in pairs if x == v], [x for x, y in pairs if y == v])]}
 
 
+def test_core_claims_bypass_the_driver(spark, monkeypatch):
+    """No round broadcasts a table, however small."""
+    plans = []
+
+    def planned(df, name="state", **metrics):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize_with(df, name, **metrics)
+
+    monkeypatch.setattr(cores, "materialize_with", planned)
+    vertices, edges = spark.createDataFrame([(v,) for v in "abcd"], "id string"), spark.createDataFrame([*zip("abca", "bcad")], "src string, dst string")
+    assert _rows(core_numbers(vertices, edges), "id", "core") == {("a", 2), ("b", 2), ("c", 2), ("d", 1)}
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_hop_limit(spark, tmp_dir):
     path = "; ".join(f"p{i:02d}>p{i + 1:02d}" for i in range(11))
     folder = graph_folder(spark, tmp_dir, path, starts=("p00",))

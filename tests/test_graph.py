@@ -13,7 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lexigraph.operators import components as comps
-from lexigraph.operators import cores
+from lexigraph.operators import contraction, cores
 from lexigraph.operators.cores import core_numbers
 from lexigraph.operators.iterate import materialize_with
 from lexigraph.plans import graph
@@ -81,6 +81,28 @@ def test_capped_components_say_what_is_open(spark):
     assert all(r["component"] == (exact[r["id"]] if r["resolved"] else r["id"]) for r in capped)
 
 
+def test_long_paths_take_few_steps(spark, monkeypatch):
+    """A chain of 50 rings, some leading back to a hub, and a dense knot of vertices that can't be contracted."""
+    pairs = [(f"r{i:02d}{a}", f"r{i:02d}{b}") for i in range(50) for a, b in ("xy", "yz", "zx")]
+    pairs += [(f"r{i:02d}y", f"r{i + 1:02d}x") for i in range(49)] + [(f"r{i:02d}z", "hub") for i in range(0, 30, 3)] + [("hub", "r10x"), ("r49x", "k00")]
+    draw = random.Random(5)
+    pairs += [(f"k{i:02d}", f"k{j:02d}") for i in range(40) for j in draw.sample(range(40), 4) if i != j]
+    names = sorted({v for p in pairs for v in p})
+    steps, shrink = [], comps.contract
+
+    def counted(links, count):
+        left = shrink(links, count)
+        steps.append(len(left[2]))
+        return left
+
+    monkeypatch.setattr(comps, "LARGE", 0)
+    monkeypatch.setattr(contraction, "FEW", 0)
+    monkeypatch.setattr(comps, "contract", counted)
+    vertices, edges = spark.createDataFrame([(v,) for v in names], "id string"), spark.createDataFrame(pairs, "src string, dst string")
+    assert {r["id"]: r["component"] for r in comps.strong_components(vertices, edges).collect()} == ref.scc(names, pairs)
+    assert 0 < steps[0] <= 15
+
+
 def test_dependency_layers(spark, tmp_dir, capsys):
     """A chain of 70 tasks with short cuts, two circles and a self-loop, against a walk in processing order."""
     pairs = [(f"t{i:02d}", f"t{i + 1:02d}") for i in range(70)] + [(f"t{i:02d}", f"t{i * 7 % 60 + 11:02d}") for i in range(0, 60, 3) if i * 7 % 60 + 11 > i]

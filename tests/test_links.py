@@ -144,6 +144,14 @@ def test_only_the_result_is_left(spark, tmp_dir):
     assert len([f for f in set(os.listdir(root)) - before if f.startswith("rank-")]) == 1
 
 
+def test_nodes_are_sought_once(spark, tmp_dir):
+    """A run reads the nodes several times, which must not go through all links again."""
+    folder = folder_with_links(spark, tmp_dir, link_lines(PAGES))
+    _, nodes = links._link_graph(spark, folder)
+    assert sorted(r["id"] for r in nodes.collect()) == list("123456789")
+    assert "Aggregate" not in nodes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rank_changes(spark, tmp_dir, capsys):
     lines = link_lines(PAGES)
     folder = folder_with_links(spark, tmp_dir, lines)
